@@ -23,7 +23,8 @@ from ..model import (
     RunDates,
     Settings,
 )
-from ..operators import attribution, history, parse, rules, series, sessions
+from ..operators import attribution, estimates, history, parse, rules, series, sessions
+from ..operators import fleet as fleet_ops
 from ..operators import digest as digests
 from ..operators.runs import expand_runs
 from ..sources.tables import Tables
@@ -275,9 +276,7 @@ def score_durations(spark: SparkSession, tables_dir: str, as_of: dt.date = REPOR
 
 def session_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attributed sessions over every device's whole history."""
-    fleet = Fleet(spark, tables_dir)
-    rolled = sessions.session_history(fleet.events(), fleet.cfg)
-    named = attribution.attribute_sessions(rolled, fleet.tables.cat_profiles)
+    named = _session_history(Fleet(spark, tables_dir))
     return named.select(
         "household_id", "device_id", "start_time", "end_time", "value", "session_duration", "cat_name"
     )
@@ -395,3 +394,118 @@ def late_alert_changes(spark: SparkSession, tables_dir: str, dates: RunDates | N
 
 
 HOURLY = HOURLY_RULE_ORDER
+
+
+# --- fleet monitoring -----------------------------------------------------------
+
+
+def device_status_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per device, day and event type over the whole history."""
+    return fleet_ops.device_status_daily(Fleet(spark, tables_dir).events())
+
+
+def clean_cycle_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily cleaning-cycle counter figures per device."""
+    return fleet_ops.clean_cycle_daily(Fleet(spark, tables_dir).events())
+
+
+def fetch_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of device time no successful fetch covered."""
+    return fleet_ops.fetch_coverage_gaps(Tables(spark, tables_dir).fetches)
+
+
+def fetch_cap_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetches that returned as many records as their cap."""
+    t = Tables(spark, tables_dir)
+    return fleet_ops.fetch_cap_hits(t.fetches, t.activity_log)
+
+
+def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrival delays of distinct device events per household and day."""
+    deduped = history.event_dedup_by_identity(Tables(spark, tables_dir).activity_log)
+    return fleet_ops.late_event_report(deduped)
+
+
+def _all_visits(fleet: Fleet) -> DataFrame:
+    return attribution.attribute_visits(fleet.events(), fleet.tables.cat_profiles)
+
+
+def absence_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive days without a visit, per configured cat."""
+    fleet = Fleet(spark, tables_dir)
+    return fleet_ops.absence_streaks(fleet.events(), _all_visits(fleet), fleet.tables.cat_profiles)
+
+
+def _session_history(fleet: Fleet) -> DataFrame:
+    rolled = sessions.session_history(fleet.events(), fleet.cfg)
+    return attribution.attribute_sessions(rolled, fleet.tables.cat_profiles)
+
+
+def cat_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One fact row per cat and day: visits, weights and sessions."""
+    fleet = Fleet(spark, tables_dir)
+    return fleet_ops.cat_daily_summary(_all_visits(fleet), _session_history(fleet))
+
+
+def unattributed_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight readings per household and day that fall in no band."""
+    fleet = Fleet(spark, tables_dir)
+    return fleet_ops.unattributed_weights(fleet.events(), fleet.tables.cat_profiles)
+
+
+def profile_band_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of a household's profiles with overlapping bands."""
+    return fleet_ops.profile_band_overlaps(Tables(spark, tables_dir).cat_profiles)
+
+
+def profile_quality_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiles with problems the rules cannot handle as intended."""
+    t = Tables(spark, tables_dir)
+    return fleet_ops.profile_quality_check(t.cat_profiles, t.households)
+
+
+# --- estimates and models --------------------------------------------------------
+
+
+def approx_weight_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate weight percentiles of each cat over the whole history."""
+    return estimates.approx_weight_quantiles(_all_visits(Fleet(spark, tables_dir)))
+
+
+def approx_active_devices_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct devices and households reporting per day."""
+    return estimates.approx_active_devices_daily(Tables(spark, tables_dir).activity_log)
+
+
+def approx_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate fleet-wide session duration percentiles per day."""
+    return estimates.approx_duration_percentiles(_session_history(Fleet(spark, tables_dir)))
+
+
+def weight_band_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cat weight centres refitted per household by one-dimensional k-means."""
+    fleet = Fleet(spark, tables_dir)
+    readings = attribution.weight_events(fleet.events())
+    return estimates.weight_band_fit(spark, readings, fleet.tables.cat_profiles)
+
+
+def tag_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agreement of band attribution with owners' visit tags."""
+    fleet = Fleet(spark, tables_dir)
+    return estimates.tag_agreement(fleet.tables.visit_tags, _session_history(fleet))
+
+
+def visit_cat_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Untagged sessions labelled by a classifier learned from owners' tags."""
+    fleet = Fleet(spark, tables_dir)
+    return estimates.visit_cat_classifier(fleet.tables.visit_tags, _session_history(fleet))
+
+
+def weight_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cat's mean weight forecast a week ahead."""
+    return estimates.weight_forecast(_all_visits(Fleet(spark, tables_dir)))
+
+
+def duration_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions scored against a learned per-cat duration model."""
+    return estimates.duration_anomaly_model(_session_history(Fleet(spark, tables_dir)))
