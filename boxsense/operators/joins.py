@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +12,24 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+# Recent bound checks by plan, so one report does not recount the same dimension.
+_CHECKED: dict[tuple[int, int], tuple[float, bool]] = {}
+CHECK_TTL_SECONDS = 300.0
+
+
 def row_bound(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when `df` has at most `max_rows` rows; reads at most max_rows + 1 rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when `df` has at most `max_rows` rows; reads at most max_rows + 1 rows.
+
+    The answer for the same plan is reused for a few minutes.
+    """
+    key = (df.semanticHash(), max_rows)
+    now = time.monotonic()
+    hit = _CHECKED.get(key)
+    if hit is not None and now - hit[0] < CHECK_TTL_SECONDS:
+        return hit[1]
+    ok = df.limit(max_rows + 1).count() <= max_rows
+    _CHECKED[key] = (now, ok)
+    return ok
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
