@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from boxsense.plans import catalog
@@ -36,8 +38,10 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_reference_sql(spark, sf001, name, sql):
-    df = getattr(catalog, name)(spark, sf001)
-    n = assert_same_rows(df, sql, sf001)
+def test_report_matches_reference_sql(spark, data_root, folder, name, sql):
+    tables = os.path.join(data_root, folder)
+    df = getattr(catalog, name)(spark, tables)
+    n = assert_same_rows(df, sql, tables)
     assert n > 0
