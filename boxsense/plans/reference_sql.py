@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the single-day reports, used to test them.
+"""Reference SQL (DuckDB dialect) for the reports, used to test them.
 
 Each constant is a complete query over views named after the fleet tables
 (activity_log, fetches, status_labels, cat_profiles, households) and states what
@@ -201,8 +201,9 @@ hourly AS (SELECT * FROM spike_alerts UNION ALL SELECT * FROM duration_alerts)
 """
 
 
-def _q(select: str) -> str:
-    return "WITH " + _BASE.strip() + "\n" + select.strip() + "\n"
+def _q(select: str, ctes: str = "") -> str:
+    extra = ",\n" + ctes.strip() if ctes.strip() else ""
+    return "WITH " + _BASE.strip() + extra + "\n" + select.strip() + "\n"
 
 
 HISTORY_MERGE_ALL = _q("SELECT * FROM history")
@@ -263,3 +264,268 @@ DURATION_BASELINE = _q("SELECT * FROM baseline")
 SCORE_DURATIONS = _q("SELECT * FROM scored")
 DETECT_DURATION_ANOMALY = _q("SELECT * FROM duration_alerts")
 HOURLY_ALERTS = _q("SELECT * FROM hourly")
+
+
+# --- reports over the raw table and the whole history ----------------------------
+
+ACTIVITY_SCAN = "SELECT household_id, device_id, event_id, ts, action_kind, action, logged_at, fetch_id FROM activity_log"
+
+HISTORY_CAP = """
+SELECT household_id, device_id, event_id, ts, action_kind, action, logged_at, fetch_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY household_id, device_id
+        ORDER BY ts DESC NULLS LAST, event_id DESC, fetch_id DESC) AS rn
+    FROM activity_log
+) WHERE rn <= 100
+"""
+
+EVENT_DEDUP_BY_IDENTITY = """
+SELECT household_id, device_id, event_id,
+    arg_min_null(ts, fetch_id) AS ts, arg_min_null(action_kind, fetch_id) AS action_kind,
+    arg_min_null(action, fetch_id) AS action, arg_min_null(logged_at, fetch_id) AS logged_at,
+    count(*) AS copies, count(DISTINCT fetch_id) AS fetches, min(fetch_id) AS first_fetch_id
+FROM activity_log GROUP BY household_id, device_id, event_id
+"""
+
+INCREMENTAL_MERGE = """
+WITH early_order AS (
+    SELECT fetch_id, row_number() OVER (ORDER BY requested_at, fetch_id) AS ord
+    FROM fetches WHERE requested_at < TIMESTAMPTZ '2026-10-01 00:00:00+00'
+),
+stored AS (
+    SELECT household_id, device_id, event_id, ts, action_kind, action, logged_at, fetch_id FROM (
+        SELECT a.*, o.ord, min(o.ord) OVER (PARTITION BY a.household_id, a.ts) AS first_ord
+        FROM activity_log a JOIN early_order o ON a.fetch_id = o.fetch_id
+    ) WHERE ord = first_ord
+),
+fetched AS (
+    SELECT a.* FROM activity_log a JOIN fetches f ON a.fetch_id = f.fetch_id
+    WHERE f.requested_at >= TIMESTAMPTZ '2026-10-01 00:00:00+00'
+)
+SELECT * FROM stored
+UNION ALL
+SELECT * FROM fetched f WHERE NOT EXISTS (
+    SELECT 1 FROM stored s WHERE s.household_id = f.household_id AND s.ts IS NOT DISTINCT FROM f.ts)
+"""
+
+_STATUS_ROWS = PARSE_EVENTS.replace(
+    "WHERE a.ts IS NOT NULL AND a.action IS NOT NULL",
+    "WHERE a.ts IS NOT NULL AND a.action IS NOT NULL AND {cond}",
+)
+STATUS_NORMALIZE = _STATUS_ROWS.format(cond="a.action_kind = 'status'")
+WEIGHT_EXTRACT = _STATUS_ROWS.format(
+    cond="a.action_kind = 'text' AND starts_with(a.action, 'Pet Weight Recorded')"
+)
+CYCLE_COUNT_EXTRACT = _STATUS_ROWS.format(
+    cond="a.action_kind = 'text' AND starts_with(a.action, 'Clean Cycles') AND NOT starts_with(a.action, 'Pet Weight Recorded')"
+)
+
+CALENDAR_SLICE = _q(
+    f"""
+SELECT household_id, device_id, event_id, ts, event_type, value, raw FROM events
+WHERE ts >= {_day(-6)} AND ts <= {_day(-3)}
+"""
+)
+
+WHOLE_DAY_WEIGHT_DROP = _q(
+    """
+SELECT household_id, DATE '2026-10-12' AS date, cat_name, 'weight_trajectory_detection' AS rule_triggered,
+    cat_name || ' weight changed by ' || CAST(dh / 100.0 AS VARCHAR) || ', from '
+        || CAST(ph / 100.0 AS VARCHAR) || ' to ' || CAST(ch / 100.0 AS VARCHAR) AS details,
+    CAST(NULL AS TIMESTAMPTZ) AS evidence_ts
+FROM wd_cmp WHERE dh > 50
+""",
+    f"""
+wd_stats AS (
+    SELECT household_id, cat_name, avg(value) AS m, stddev_samp(value) AS s
+    FROM visits WHERE ts >= {_day(-6)} AND ts < {D} GROUP BY household_id, cat_name
+),
+wd_trim AS (
+    SELECT v.* FROM visits v JOIN wd_stats s USING (household_id, cat_name)
+    WHERE v.ts >= {_day(-6)} AND v.ts < {D} AND abs(v.value - s.m) <= 2 * s.s
+),
+wd_per AS (
+    SELECT household_id, cat_name,
+        CASE WHEN ts < {_day(-3)} THEN 'past' ELSE 'current' END AS period,
+        (2 * sum(CAST(round(value * 1000000) AS BIGINT)) + count(*) * 10000) // (count(*) * 20000) AS h
+    FROM wd_trim GROUP BY ALL
+),
+wd_cmp AS (
+    SELECT p.household_id, p.cat_name, p.h AS ph, c.h AS ch, p.h - c.h AS dh
+    FROM (SELECT * FROM wd_per WHERE period = 'past') p
+    JOIN (SELECT * FROM wd_per WHERE period = 'current') c USING (household_id, cat_name)
+)
+""",
+)
+
+ROLLING_USAGE_SPIKE = _q(
+    f"""
+SELECT DISTINCT household_id, DATE '2026-10-12' AS date, cat_name, 'rolling_usage_spike_detection' AS rule_triggered,
+    'over 2 hours, ' || cat_name || ' used the litter box ' || c || ' times' AS details, ts AS evidence_ts
+FROM (
+    SELECT household_id, cat_name, ts, count(*) OVER (
+        PARTITION BY household_id, cat_name ORDER BY epoch_us(ts)
+        RANGE BETWEEN 7199999999 PRECEDING AND CURRENT ROW) AS c
+    FROM visits WHERE ts >= {D} AND ts < {_day(1)}
+) WHERE c > 3
+"""
+)
+
+DIGEST_SUBJECT = _q(
+    """
+SELECT d.household_id, d.date,
+    coalesce(h.digest_prefix, 'Pet') || ' alert: ' || string_agg(DISTINCT d.cat_name, ', ' ORDER BY d.cat_name)
+        || ' (' || count(*) || ' total)' AS subject
+FROM daily d LEFT JOIN households h ON d.household_id = h.household_id
+GROUP BY d.household_id, d.date, h.digest_prefix
+"""
+)
+
+DIGEST_BODY = _q(
+    """
+SELECT household_id, date, trim(string_agg(block, chr(10) || chr(10) ORDER BY first_pos, cat_name)) AS body
+FROM blocks GROUP BY household_id, date
+""",
+    """
+ranked AS (
+    SELECT *, CASE rule_triggered WHEN 'weight_trajectory_detection' THEN 1
+        WHEN 'upward_usage_trend_detection' THEN 2 WHEN 'missed_day_detection' THEN 3 ELSE 4 END AS pos
+    FROM daily
+),
+blocks AS (
+    SELECT household_id, date, cat_name, min(pos) AS first_pos,
+        cat_name || ' (' || count(*) || CASE WHEN count(*) > 1 THEN ' alerts):' ELSE ' alert):' END || chr(10)
+        || string_agg('  - ' || rule_triggered || CASE WHEN details = '' THEN '' ELSE ': ' || details END, chr(10)
+            ORDER BY pos, evidence_ts NULLS FIRST, details) AS block
+    FROM ranked GROUP BY household_id, date, cat_name
+)
+""",
+)
+
+DEVICE_STATUS_DAILY = _q(
+    f"""
+SELECT household_id, device_id, {utc_date('ts')} AS event_date, event_type, count(*) AS events
+FROM events GROUP BY ALL
+"""
+)
+
+CLEAN_CYCLE_DAILY = _q(
+    """
+SELECT household_id, device_id, event_date,
+    arg_min(value, (ts, event_id)) AS first_count, arg_max(value, (ts, event_id)) AS last_count,
+    count(*) AS readings,
+    arg_max(value, (ts, event_id)) - arg_min(value, (ts, event_id)) AS cycles,
+    count(*) FILTER (WHERE value < prev) AS decreases
+FROM (
+    SELECT *, lag(value) OVER (PARTITION BY household_id, device_id, event_date ORDER BY ts, event_id) AS prev
+    FROM counters
+) GROUP BY household_id, device_id, event_date
+""",
+    f"""
+counters AS (
+    SELECT *, {utc_date('ts')} AS event_date FROM events
+    WHERE event_type = 'Clean Cycles' AND value IS NOT NULL
+)
+""",
+)
+
+FETCH_COVERAGE_GAPS = """
+SELECT household_id, device_id, gap_start, window_start AS gap_end,
+    (epoch_us(window_start) - epoch_us(gap_start)) // 1000000 AS gap_seconds
+FROM (
+    SELECT *, max(requested_at) OVER (PARTITION BY household_id, device_id
+        ORDER BY window_start, requested_at, fetch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS gap_start
+    FROM fetches WHERE status = 'ok'
+) WHERE window_start > gap_start
+"""
+
+FETCH_CAP_HITS = """
+SELECT f.fetch_id, f.household_id, f.device_id, f.requested_at, f.record_cap,
+    count(a.fetch_id) AS returned, min(a.ts) AS oldest_ts
+FROM fetches f LEFT JOIN activity_log a ON a.fetch_id = f.fetch_id
+GROUP BY f.fetch_id, f.household_id, f.device_id, f.requested_at, f.record_cap
+HAVING count(a.fetch_id) >= f.record_cap
+"""
+
+LATE_EVENT_REPORT = f"""
+WITH firsts AS (
+    SELECT household_id, device_id, event_id, arg_min_null(ts, fetch_id) AS ts, arg_min_null(logged_at, fetch_id) AS logged_at
+    FROM activity_log GROUP BY household_id, device_id, event_id
+),
+delays AS (
+    SELECT household_id, {utc_date('ts')} AS event_date,
+        CAST(trunc((epoch_us(logged_at) - epoch_us(ts)) / 1000000.0) AS BIGINT) AS delay,
+        {utc_date('logged_at')} > {utc_date('ts')} AS next_day
+    FROM firsts WHERE ts IS NOT NULL
+)
+SELECT household_id, event_date, count(*) AS events, count(*) FILTER (WHERE delay > 3600) AS late_events,
+    count(*) FILTER (WHERE next_day) AS next_day_events, max(delay) AS max_delay_seconds
+FROM delays GROUP BY household_id, event_date
+"""
+
+UNATTRIBUTED_WEIGHTS = _q(
+    f"""
+SELECT household_id, {utc_date('ts')} AS reading_date, count(*) AS readings,
+    count(*) FILTER (WHERE value IS NULL) AS null_values,
+    count(*) FILTER (WHERE value IS NOT NULL AND NOT matched) AS unmatched,
+    min(value) FILTER (WHERE value IS NOT NULL AND NOT matched) AS min_unmatched,
+    max(value) FILTER (WHERE value IS NOT NULL AND NOT matched) AS max_unmatched
+FROM (
+    SELECT e.*, EXISTS (SELECT 1 FROM bands b WHERE b.household_id = e.household_id
+                        AND e.value BETWEEN b.lo AND b.hi) AS matched
+    FROM events e WHERE event_type = 'Pet Weight Recorded'
+) GROUP BY ALL
+"""
+)
+
+PROFILE_BAND_OVERLAPS = """
+WITH b AS (
+    SELECT household_id, profile_id, cat_name, priority, avg_weight - weight_range AS lo, avg_weight + weight_range AS hi
+    FROM cat_profiles WHERE avg_weight IS NOT NULL AND weight_range IS NOT NULL
+)
+SELECT w.household_id, w.profile_id AS winner_profile_id, l.profile_id AS loser_profile_id,
+    w.cat_name AS winner_name, l.cat_name AS loser_name,
+    greatest(w.lo, l.lo) AS overlap_low, least(w.hi, l.hi) AS overlap_high
+FROM b w JOIN b l ON w.household_id = l.household_id AND w.profile_id <> l.profile_id
+    AND (w.priority > l.priority OR (w.priority = l.priority AND w.profile_id > l.profile_id))
+WHERE greatest(w.lo, l.lo) <= least(w.hi, l.hi)
+"""
+
+SESSION_HISTORY = _q(
+    """
+SELECT household_id, device_id, start_time, end_time, value, session_duration, cat_name FROM (
+    SELECT s.*, b.cat_name,
+        row_number() OVER (PARTITION BY s.household_id, s.device_id, s.sid
+                           ORDER BY b.priority DESC, b.profile_id DESC) AS pick
+    FROM (
+        SELECT household_id, device_id, sid,
+            min(ts) FILTER (WHERE event_type = 'Cat Detected') AS start_time,
+            max(ts) FILTER (WHERE event_type = 'Clean Cycle Complete') AS end_time,
+            first(value ORDER BY ts, event_id) FILTER (WHERE event_type = 'Pet Weight Recorded' AND value IS NOT NULL) AS value,
+            (epoch_us(max(ts) FILTER (WHERE event_type = 'Clean Cycle Complete')) // 1000000)
+              - (epoch_us(min(ts) FILTER (WHERE event_type = 'Cat Detected')) // 1000000) - 480 AS session_duration
+        FROM all_numbered GROUP BY household_id, device_id, sid
+    ) s JOIN bands b ON s.household_id = b.household_id AND s.value BETWEEN b.lo AND b.hi
+    WHERE s.start_time IS NOT NULL AND s.end_time IS NOT NULL
+) WHERE pick = 1
+""",
+    """
+all_numbered AS (
+    SELECT *, sum(CASE WHEN event_type = 'Cat Detected' THEN 1 ELSE 0 END) OVER (
+        PARTITION BY household_id, device_id ORDER BY ts
+        RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+    FROM events
+)
+""",
+)
+
+TAG_AGREEMENT = (
+    "WITH sh AS (\n" + SESSION_HISTORY + ")\n"
+    + """
+SELECT t.household_id, t.cat_name, count(*) AS tags, count(s.cat_name) AS matched,
+    count(*) FILTER (WHERE s.cat_name = t.cat_name) AS agreed,
+    CASE WHEN count(s.cat_name) > 0 THEN count(*) FILTER (WHERE s.cat_name = t.cat_name) / count(s.cat_name) END AS agreement
+FROM visit_tags t LEFT JOIN sh s
+  ON s.household_id = t.household_id AND s.device_id = t.device_id AND s.start_time = t.visit_ts
+GROUP BY t.household_id, t.cat_name
+"""
+)

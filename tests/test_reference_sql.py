@@ -35,6 +35,27 @@ CASES = [
     ("score_durations", ref.SCORE_DURATIONS),
     ("detect_duration_anomaly", ref.DETECT_DURATION_ANOMALY),
     ("hourly_alerts", ref.HOURLY_ALERTS),
+    ("activity_scan", ref.ACTIVITY_SCAN),
+    ("history_cap", ref.HISTORY_CAP),
+    ("event_dedup_by_identity", ref.EVENT_DEDUP_BY_IDENTITY),
+    ("incremental_merge", ref.INCREMENTAL_MERGE),
+    ("status_normalize", ref.STATUS_NORMALIZE),
+    ("weight_extract", ref.WEIGHT_EXTRACT),
+    ("cycle_count_extract", ref.CYCLE_COUNT_EXTRACT),
+    ("calendar_slice", ref.CALENDAR_SLICE),
+    ("whole_day_weight_drop", ref.WHOLE_DAY_WEIGHT_DROP),
+    ("rolling_usage_spike", ref.ROLLING_USAGE_SPIKE),
+    ("digest_subject", ref.DIGEST_SUBJECT),
+    ("digest_body", ref.DIGEST_BODY),
+    ("device_status_daily", ref.DEVICE_STATUS_DAILY),
+    ("clean_cycle_daily", ref.CLEAN_CYCLE_DAILY),
+    ("fetch_coverage_gaps", ref.FETCH_COVERAGE_GAPS),
+    ("fetch_cap_hits", ref.FETCH_CAP_HITS),
+    ("late_event_report", ref.LATE_EVENT_REPORT),
+    ("unattributed_weights", ref.UNATTRIBUTED_WEIGHTS),
+    ("profile_band_overlaps", ref.PROFILE_BAND_OVERLAPS),
+    ("session_history", ref.SESSION_HISTORY),
+    ("tag_agreement", ref.TAG_AGREEMENT),
 ]
 
 
