@@ -7,7 +7,9 @@ is built with column expressions, so a suite is one plan from scan to alerts.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+
+from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,22 +45,48 @@ def _alerts(df: DataFrame, rule: str, details, evidence=None) -> DataFrame:
 
 @dataclass
 class RuleInputs:
-    """Parsed events, profiles, run dates and settings of one rule run."""
+    """Parsed events, profiles, run dates and settings of one rule run.
+
+    With `keep`, the attributed visits and sessions are persisted on first use,
+    so the rules of a suite read them once instead of re-deriving them from the
+    history per rule; `release()` frees them after the run has written.
+    """
 
     events: DataFrame
     profiles: DataFrame
     dates: RunDates
     cfg: Settings
     known_col: str | None = None
+    keep: bool = False
+    _made: dict = field(default_factory=dict, repr=False)
+
+    def _hold(self, name: str, build) -> DataFrame:
+        if name not in self._made:
+            df = build()
+            self._made[name] = df.persist(StorageLevel.MEMORY_AND_DISK) if self.keep else df
+        return self._made[name]
 
     def visits(self) -> DataFrame:
         """Attributed visits, copied to every run date whose lookback holds them."""
-        visits = attribute_visits(self.events, self.profiles)
-        return expand_runs(visits, self.dates, 0, self.cfg.lookback_days, known_col=self.known_col)
+
+        def build():
+            visits = attribute_visits(self.events, self.profiles)
+            return expand_runs(visits, self.dates, 0, self.cfg.lookback_days, known_col=self.known_col)
+
+        return self._hold("visits", build)
 
     def sessions(self) -> DataFrame:
         """Attributed sessions of every run date."""
-        return attribute_sessions(session_rollup_by_run(self.events, self.dates, self.cfg), self.profiles)
+        return self._hold(
+            "sessions",
+            lambda: attribute_sessions(session_rollup_by_run(self.events, self.dates, self.cfg), self.profiles),
+        )
+
+    def release(self) -> None:
+        if self.keep:
+            for df in self._made.values():
+                df.unpersist()
+        self._made.clear()
 
 
 def weight_drop_from_visits(visits: DataFrame, cfg: Settings, whole_days: bool = False) -> DataFrame:
@@ -102,6 +130,8 @@ def usage_spike_from_visits(visits: DataFrame, cfg: Settings) -> DataFrame:
 
 def detect_usage_spike(inputs: RuleInputs) -> DataFrame:
     """Cats with more than the threshold of visits in one tumbling window today."""
+    if inputs.keep:
+        return usage_spike_from_visits(inputs.visits(), inputs.cfg)
     visits = attribute_visits(inputs.events, inputs.profiles)
     return usage_spike_from_visits(expand_runs(visits, inputs.dates, 0, 0), inputs.cfg)
 

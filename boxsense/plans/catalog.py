@@ -393,8 +393,6 @@ def late_alert_changes(spark: SparkSession, tables_dir: str, dates: RunDates | N
     )
 
 
-HOURLY = HOURLY_RULE_ORDER
-
 
 # --- fleet monitoring -----------------------------------------------------------
 

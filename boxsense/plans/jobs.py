@@ -9,6 +9,7 @@ it wrote, read back.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import os
 
@@ -122,6 +123,7 @@ def alert_run(
     """Run a suite for the inputs' dates, upsert its alerts and digests, and
     return the digests of those dates read back."""
     dates = inputs.dates
+    inputs = dataclasses.replace(inputs, keep=True, _made={})
     alerts = rules.daily_alerts(inputs) if suite == "daily" else rules.hourly_alerts(inputs)
     alerts = alerts.persist(StorageLevel.MEMORY_AND_DISK)
     alerts_path = os.path.join(out_dir, "alerts")
@@ -131,6 +133,7 @@ def alert_run(
     digests = digest.digest_outbox(alerts, households, rule_order=order)
     store.write_outbox(spark, digests, outbox_path, dates.first, dates.last, suite)
     alerts.unpersist()
+    inputs.release()
     out = store.read_outbox(spark, outbox_path)
     return out.filter(
         (F.col("suite") == suite) & F.col("date").between(F.lit(dates.first), F.lit(dates.last))
@@ -143,8 +146,10 @@ def alert_backfill(
     """Replay a suite for every date of the inputs in one plan, upsert the alerts
     partitioned by date, and return the replayed rows read back."""
     dates = inputs.dates
+    inputs = dataclasses.replace(inputs, keep=True, _made={})
     alerts = rules.daily_alerts(inputs) if suite == "daily" else rules.hourly_alerts(inputs)
     store.write_alerts(spark, alerts, path, dates.first, dates.last, suite)
+    inputs.release()
     out = store.read_alerts(spark, path)
     return out.filter(
         (F.col("suite") == suite) & F.col("date").between(F.lit(dates.first), F.lit(dates.last))
