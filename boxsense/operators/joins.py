@@ -17,11 +17,12 @@ _CHECKED: dict[tuple[int, int], tuple[float, bool]] = {}
 CHECK_TTL_SECONDS = 300.0
 
 
-def row_bound(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+def row_bound(df: DataFrame, max_rows: int | None = None) -> bool:
     """True when `df` has at most `max_rows` rows; reads at most max_rows + 1 rows.
 
     The answer for the same plan is reused for a few minutes.
     """
+    max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
     key = (df.semanticHash(), max_rows)
     now = time.monotonic()
     hit = _CHECKED.get(key)
@@ -32,7 +33,7 @@ def row_bound(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return ok
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
     """`df` marked for broadcast when its row count is within `max_rows`."""
     if row_bound(df, max_rows):
         return F.broadcast(df), True
@@ -64,7 +65,7 @@ def dimension_join(
     small: DataFrame,
     keys: list[str],
     how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Join a fact table to a dimension: broadcast when bounded, else salted shuffle."""
     side, small_enough = broadcast_if_small(small, max_rows)

@@ -67,8 +67,17 @@ def append_history(
     if not _exists(spark, path):
         write_history(fetched, path, keys)
         return
-    stored = read_history(spark, path).drop("event_date")
-    adds = new_rows(stored, fetched, keys)
+    dated = with_event_date(fetched)
+    stored = read_history(spark, path)
+    if "ts" in keys:
+        # Only partitions of the batch's own dates can hold matching keys, so the
+        # stored side is pruned to them (plus the NULL-time partition).
+        span = dated.agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi")).first()
+        in_span = F.col("event_date").isNull()
+        if span["lo"] is not None:
+            in_span = in_span | F.col("event_date").between(F.lit(span["lo"]), F.lit(span["hi"]))
+        stored = stored.filter(in_span)
+    adds = new_rows(stored.drop("event_date"), dated.drop("event_date"), keys)
     with_event_date(adds).repartition(*keys).write.mode("append").partitionBy("event_date").parquet(path)
 
 
