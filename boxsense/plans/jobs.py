@@ -103,7 +103,13 @@ def activity_export_ingest(
     events_path = os.path.join(out_dir, "events")
     quarantine_path = os.path.join(out_dir, "quarantine")
     accepted = classified.filter(F.col("reject_reason").isNull()).select(*EVENT_COLUMNS)
-    store.with_event_date(accepted).write.mode("overwrite").partitionBy("event_date").parquet(events_path)
+    (
+        store.with_event_date(accepted)
+        .repartitionByRange("event_date", "household_id", "device_id")
+        .write.mode("overwrite")
+        .partitionBy("event_date")
+        .parquet(events_path)
+    )
     rejected = classified.filter(F.col("reject_reason").isNotNull()).select(*ACTIVITY_COLUMNS, "reject_reason")
     rejected.write.mode("overwrite").parquet(quarantine_path)
     classified.unpersist()

@@ -40,6 +40,12 @@ def with_event_date(df: DataFrame) -> DataFrame:
     return df.withColumn("event_date", utc_date(F.col("ts")))
 
 
+def _by_date(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Range-partition rows by date, then key: each task writes a few date
+    folders, and every key group (whose date follows from its ts) stays in one task."""
+    return df.repartitionByRange("event_date", *keys)
+
+
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The persisted history, with `event_date` as the partition column."""
     return spark.read.schema(HISTORY_SCHEMA).parquet(path)
@@ -47,13 +53,7 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 
 def write_history(df: DataFrame, path: str, keys: Sequence[str] = DEFAULT_MERGE_KEYS) -> None:
     """Replace the history table at `path` with `df`, partitioned by event_date."""
-    (
-        with_event_date(df)
-        .repartition(*keys)
-        .write.mode("overwrite")
-        .partitionBy("event_date")
-        .parquet(path)
-    )
+    _by_date(with_event_date(df), keys).write.mode("overwrite").partitionBy("event_date").parquet(path)
 
 
 def append_history(
@@ -78,7 +78,7 @@ def append_history(
             in_span = in_span | F.col("event_date").between(F.lit(span["lo"]), F.lit(span["hi"]))
         stored = stored.filter(in_span)
     adds = new_rows(stored.drop("event_date"), dated.drop("event_date"), keys)
-    with_event_date(adds).repartition(*keys).write.mode("append").partitionBy("event_date").parquet(path)
+    _by_date(with_event_date(adds), keys).write.mode("append").partitionBy("event_date").parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
@@ -112,7 +112,7 @@ def write_alerts(
 ) -> None:
     """Upsert a run's alerts: each (date, suite) of the run is replaced as a whole."""
     rows = alerts.withColumn("suite", F.lit(suite)).unionByName(run_markers(spark, first, last, suite))
-    replace_partitions(rows, path, ["date", "suite"])
+    replace_partitions(rows.repartition("date", "suite"), path, ["date", "suite"])
 
 
 ALERT_STORE_SCHEMA = T.StructType(
@@ -151,7 +151,7 @@ def write_outbox(
         "suite",
     )
     rows = digests.withColumn("suite", F.lit(suite)).select(*[f.name for f in OUTBOX_SCHEMA.fields])
-    replace_partitions(rows.unionByName(markers), path, ["date", "suite"])
+    replace_partitions(rows.unionByName(markers).repartition("date", "suite"), path, ["date", "suite"])
 
 
 def read_outbox(spark: SparkSession, path: str) -> DataFrame:
