@@ -160,6 +160,12 @@ def status_label(name: str) -> str:
     return name.replace("_", " ").title()
 
 
+# Status labels that report a mechanical or sensor fault of the box.
+FAULT_LABELS = (
+    "Cat Sensor Fault", "Dump Home Position Fault", "Dump Position Fault", "Home Position Fault",
+    "Over Torque Fault", "Pinch Detect", "Startup Cat Sensor Fault", "Startup Pinch Detect",
+)
+
 # Rule labels written to alerts.
 RULE_WEIGHT = "weight_trajectory_detection"
 RULE_SPIKE = "sudden_usage_spike_detection"

@@ -402,6 +402,11 @@ def device_status_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet_ops.device_status_daily(Fleet(spark, tables_dir).events())
 
 
+def device_fault_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fault statuses per device and day, flagged when a box needs attention."""
+    return fleet_ops.device_fault_daily(Fleet(spark, tables_dir).events())
+
+
 def clean_cycle_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily cleaning-cycle counter figures per device."""
     return fleet_ops.clean_cycle_daily(Fleet(spark, tables_dir).events())

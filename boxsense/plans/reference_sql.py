@@ -529,3 +529,15 @@ FROM visit_tags t LEFT JOIN sh s
 GROUP BY t.household_id, t.cat_name
 """
 )
+
+DEVICE_FAULT_DAILY = _q(
+    f"""
+SELECT household_id, device_id, {utc_date('ts')} AS event_date, count(*) AS fault_events,
+    list_sort(list_distinct(list(event_type))) AS fault_types, min(ts) AS first_fault_ts, max(ts) AS last_fault_ts,
+    count(*) >= 3 AS needs_attention
+FROM events
+WHERE event_type IN ('Cat Sensor Fault', 'Dump Home Position Fault', 'Dump Position Fault', 'Home Position Fault',
+    'Over Torque Fault', 'Pinch Detect', 'Startup Cat Sensor Fault', 'Startup Pinch Detect')
+GROUP BY ALL
+"""
+)

@@ -56,6 +56,7 @@ CASES = [
     ("profile_band_overlaps", ref.PROFILE_BAND_OVERLAPS),
     ("session_history", ref.SESSION_HISTORY),
     ("tag_agreement", ref.TAG_AGREEMENT),
+    ("device_fault_daily", ref.DEVICE_FAULT_DAILY),
 ]
 
 
