@@ -74,6 +74,15 @@ visits AS (
           ON w.household_id = b.household_id AND w.value BETWEEN b.lo AND b.hi
     ) WHERE pick = 1
 ),
+all_visits AS (
+    SELECT household_id, device_id, event_id, ts, value, cat_name FROM (
+        SELECT w.*, b.cat_name,
+            row_number() OVER (PARTITION BY w.rid ORDER BY b.priority DESC, b.profile_id DESC) AS pick
+        FROM (SELECT *, row_number() OVER () AS rid FROM events
+              WHERE event_type = 'Pet Weight Recorded' AND value IS NOT NULL) w
+        JOIN bands b ON w.household_id = b.household_id AND w.value BETWEEN b.lo AND b.hi
+    ) WHERE pick = 1
+),
 stats AS (
     SELECT household_id, cat_name, avg(value) AS mean_weight, stddev_samp(value) AS stddev_weight,
         count(*) AS n_readings
@@ -370,26 +379,12 @@ FROM (
 """
 )
 
-DIGEST_SUBJECT = _q(
-    """
-SELECT d.household_id, d.date,
-    coalesce(h.digest_prefix, 'Pet') || ' alert: ' || string_agg(DISTINCT d.cat_name, ', ' ORDER BY d.cat_name)
-        || ' (' || count(*) || ' total)' AS subject
-FROM daily d LEFT JOIN households h ON d.household_id = h.household_id
-GROUP BY d.household_id, d.date, h.digest_prefix
-"""
-)
-
-DIGEST_BODY = _q(
-    """
-SELECT household_id, date, trim(string_agg(block, chr(10) || chr(10) ORDER BY first_pos, cat_name)) AS body
-FROM blocks GROUP BY household_id, date
-""",
-    """
+def _digest_ctes(source: str, rule_order: tuple[str, ...]) -> str:
+    """CTEs `subjects` and `bodies` rendering the alerts of CTE `source`."""
+    pos = " ".join(f"WHEN '{r}' THEN {i + 1}" for i, r in enumerate(rule_order))
+    return f"""
 ranked AS (
-    SELECT *, CASE rule_triggered WHEN 'weight_trajectory_detection' THEN 1
-        WHEN 'upward_usage_trend_detection' THEN 2 WHEN 'missed_day_detection' THEN 3 ELSE 4 END AS pos
-    FROM daily
+    SELECT *, CASE rule_triggered {pos} ELSE {len(rule_order) + 1} END AS pos FROM {source}
 ),
 blocks AS (
     SELECT household_id, date, cat_name, min(pos) AS first_pos,
@@ -397,9 +392,32 @@ blocks AS (
         || string_agg('  - ' || rule_triggered || CASE WHEN details = '' THEN '' ELSE ': ' || details END, chr(10)
             ORDER BY pos, evidence_ts NULLS FIRST, details) AS block
     FROM ranked GROUP BY household_id, date, cat_name
+),
+bodies AS (
+    SELECT household_id, date, trim(string_agg(block, chr(10) || chr(10) ORDER BY first_pos, cat_name)) AS body
+    FROM blocks GROUP BY household_id, date
+),
+subjects AS (
+    SELECT d.household_id, d.date, h.recipient,
+        coalesce(h.digest_prefix, 'Pet') || ' alert: ' || string_agg(DISTINCT d.cat_name, ', ' ORDER BY d.cat_name)
+            || ' (' || count(*) || ' total)' AS subject
+    FROM {source} d LEFT JOIN households h ON d.household_id = h.household_id
+    GROUP BY d.household_id, d.date, h.digest_prefix, h.recipient
 )
-""",
-)
+"""
+
+
+_DAILY_ORDER = ("weight_trajectory_detection", "upward_usage_trend_detection", "missed_day_detection")
+_HOURLY_ORDER = ("sudden_usage_spike_detection", "visit_duration_anomaly_detection")
+
+DIGEST_SUBJECT = _q("SELECT household_id, date, subject FROM subjects", _digest_ctes("daily", _DAILY_ORDER))
+DIGEST_BODY = _q("SELECT household_id, date, body FROM bodies", _digest_ctes("daily", _DAILY_ORDER))
+_OUTBOX = """
+SELECT s.household_id, s.date, s.recipient, s.subject, b.body
+FROM subjects s JOIN bodies b ON s.household_id = b.household_id AND s.date = b.date
+"""
+DIGEST_OUTBOX = _q(_OUTBOX, _digest_ctes("daily", _DAILY_ORDER))
+HOURLY_DIGEST_OUTBOX = _q(_OUTBOX, _digest_ctes("hourly", _HOURLY_ORDER))
 
 DEVICE_STATUS_DAILY = _q(
     f"""
@@ -490,45 +508,108 @@ FROM b w JOIN b l ON w.household_id = l.household_id AND w.profile_id <> l.profi
 WHERE greatest(w.lo, l.lo) <= least(w.hi, l.hi)
 """
 
-SESSION_HISTORY = _q(
-    """
-SELECT household_id, device_id, start_time, end_time, value, session_duration, cat_name FROM (
-    SELECT s.*, b.cat_name,
-        row_number() OVER (PARTITION BY s.household_id, s.device_id, s.sid
-                           ORDER BY b.priority DESC, b.profile_id DESC) AS pick
-    FROM (
-        SELECT household_id, device_id, sid,
-            min(ts) FILTER (WHERE event_type = 'Cat Detected') AS start_time,
-            max(ts) FILTER (WHERE event_type = 'Clean Cycle Complete') AS end_time,
-            first(value ORDER BY ts, event_id) FILTER (WHERE event_type = 'Pet Weight Recorded' AND value IS NOT NULL) AS value,
-            (epoch_us(max(ts) FILTER (WHERE event_type = 'Clean Cycle Complete')) // 1000000)
-              - (epoch_us(min(ts) FILTER (WHERE event_type = 'Cat Detected')) // 1000000) - 480 AS session_duration
-        FROM all_numbered GROUP BY household_id, device_id, sid
-    ) s JOIN bands b ON s.household_id = b.household_id AND s.value BETWEEN b.lo AND b.hi
-    WHERE s.start_time IS NOT NULL AND s.end_time IS NOT NULL
-) WHERE pick = 1
-""",
-    """
+_SESSION_HISTORY_CTES = """
 all_numbered AS (
     SELECT *, sum(CASE WHEN event_type = 'Cat Detected' THEN 1 ELSE 0 END) OVER (
         PARTITION BY household_id, device_id ORDER BY ts
         RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
     FROM events
+),
+all_rolled AS (
+    SELECT household_id, device_id, sid,
+        min(ts) FILTER (WHERE event_type = 'Cat Detected') AS start_time,
+        max(ts) FILTER (WHERE event_type = 'Clean Cycle Complete') AS end_time,
+        first(value ORDER BY ts, event_id) FILTER (WHERE event_type = 'Pet Weight Recorded' AND value IS NOT NULL) AS value
+    FROM all_numbered GROUP BY household_id, device_id, sid
+),
+sh AS (
+    SELECT household_id, device_id, start_time, end_time, value, session_duration, cat_name FROM (
+        SELECT s.*, (epoch_us(s.end_time) // 1000000) - (epoch_us(s.start_time) // 1000000) - 480 AS session_duration,
+            b.cat_name,
+            row_number() OVER (PARTITION BY s.household_id, s.device_id, s.sid
+                               ORDER BY b.priority DESC, b.profile_id DESC) AS pick
+        FROM all_rolled s JOIN bands b ON s.household_id = b.household_id AND s.value BETWEEN b.lo AND b.hi
+        WHERE s.start_time IS NOT NULL AND s.end_time IS NOT NULL
+    ) WHERE pick = 1
 )
-""",
-)
+"""
+
+SESSION_HISTORY = _q("SELECT * FROM sh", _SESSION_HISTORY_CTES)
 
-TAG_AGREEMENT = (
-    "WITH sh AS (\n" + SESSION_HISTORY + ")\n"
-    + """
+TAG_AGREEMENT = _q(
+    """
 SELECT t.household_id, t.cat_name, count(*) AS tags, count(s.cat_name) AS matched,
     count(*) FILTER (WHERE s.cat_name = t.cat_name) AS agreed,
     CASE WHEN count(s.cat_name) > 0 THEN count(*) FILTER (WHERE s.cat_name = t.cat_name) / count(s.cat_name) END AS agreement
 FROM visit_tags t LEFT JOIN sh s
   ON s.household_id = t.household_id AND s.device_id = t.device_id AND s.start_time = t.visit_ts
 GROUP BY t.household_id, t.cat_name
-"""
+""",
+    _SESSION_HISTORY_CTES,
+)
+
+CAT_DAILY_SUMMARY = _q(
+    """
+SELECT coalesce(v.household_id, s.household_id) AS household_id, coalesce(v.cat_name, s.cat_name) AS cat_name,
+    coalesce(v.day, s.day) AS day, coalesce(v.visits, 0) AS visits, v.min_weight, v.mean_weight, v.max_weight,
+    coalesce(s.sessions, 0) AS sessions, s.mean_duration
+FROM v_day v FULL OUTER JOIN s_day s
+  ON v.household_id = s.household_id AND v.cat_name = s.cat_name AND v.day = s.day
+""",
+    _SESSION_HISTORY_CTES
+    + f""",
+v_day AS (
+    SELECT household_id, cat_name, {utc_date('ts')} AS day, count(*) AS visits,
+        min(value) AS min_weight, avg(value) AS mean_weight, max(value) AS max_weight
+    FROM all_visits GROUP BY ALL
+),
+s_day AS (
+    SELECT household_id, cat_name, {utc_date('start_time')} AS day, count(*) AS sessions,
+        avg(session_duration) AS mean_duration
+    FROM sh GROUP BY ALL
 )
+""",
+)
+
+ABSENCE_STREAKS = _q(
+    """
+SELECT household_id, cat_name, min(day) AS streak_start, max(day) AS streak_end, CAST(count(*) AS INTEGER) AS days
+FROM (
+    SELECT *, day - CAST(row_number() OVER (PARTITION BY household_id, cat_name ORDER BY day) AS INTEGER) AS grp
+    FROM missing
+) GROUP BY household_id, cat_name, grp
+""",
+    f"""
+hh_span AS (
+    SELECT household_id, min({utc_date('ts')}) AS f, max({utc_date('ts')}) AS l FROM events GROUP BY household_id
+),
+cal AS (
+    SELECT c.household_id, c.cat_name, CAST(unnest(generate_series(s.f, s.l, INTERVAL 1 DAY)) AS DATE) AS day
+    FROM (SELECT DISTINCT household_id, cat_name FROM cat_profiles) c JOIN hh_span s USING (household_id)
+),
+missing AS (
+    SELECT * FROM cal
+    EXCEPT
+    SELECT household_id, cat_name, {utc_date('ts')} AS day FROM all_visits
+)
+""",
+)
+
+PROFILE_QUALITY_CHECK = """
+SELECT profile_id, household_id, cat_name, problems FROM (
+    SELECT p.profile_id, p.household_id, p.cat_name, list_filter([
+        CASE WHEN p.avg_weight IS NULL OR p.weight_range IS NULL THEN 'null_weight' END,
+        CASE WHEN p.weight_range <= 0 THEN 'nonpositive_range' END,
+        CASE WHEN p.cat_name <> p.trimmed THEN 'name_whitespace' END,
+        CASE WHEN count(*) OVER (PARTITION BY p.household_id, lower(p.trimmed)) > 1 THEN 'name_clash' END,
+        CASE WHEN p.priority IS NOT NULL AND count(*) OVER (PARTITION BY p.household_id, p.priority) > 1
+             THEN 'priority_clash' END,
+        CASE WHEN h.household_id IS NULL THEN 'unknown_household' END
+    ], lambda x: x IS NOT NULL) AS problems
+    FROM (SELECT *, regexp_replace(cat_name, '^\s+|\s+$', '', 'g') AS trimmed FROM cat_profiles) p
+    LEFT JOIN (SELECT DISTINCT household_id FROM households) h ON p.household_id = h.household_id
+) WHERE len(problems) > 0
+"""
 
 DEVICE_FAULT_DAILY = _q(
     f"""

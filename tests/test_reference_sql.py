@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from boxsense.plans import catalog
+from boxsense.plans import catalog, jobs
 from boxsense.plans import reference_sql as ref
 
 from .conftest import assert_same_rows
@@ -57,9 +57,33 @@ CASES = [
     ("session_history", ref.SESSION_HISTORY),
     ("tag_agreement", ref.TAG_AGREEMENT),
     ("device_fault_daily", ref.DEVICE_FAULT_DAILY),
+    ("cat_daily_summary", ref.CAT_DAILY_SUMMARY),
+    ("absence_streaks", ref.ABSENCE_STREAKS),
+    ("profile_quality_check", ref.PROFILE_QUALITY_CHECK),
 ]
 
 
+JOB_CASES = [
+    ("digest_outbox", ref.DIGEST_OUTBOX),
+    ("daily_alert_job", ref.DIGEST_OUTBOX),
+    ("hourly_alert_job", ref.HOURLY_DIGEST_OUTBOX),
+]
+
+
+@pytest.mark.parametrize("name,sql", JOB_CASES, ids=[c[0] for c in JOB_CASES])
+def test_job_output_matches_reference_sql(spark, data_root, name, sql):
+    tables = os.path.join(data_root, "sf0.01")
+    df = getattr(jobs, JOB_FUNCTIONS[name])(spark, tables)
+    assert assert_same_rows(df, sql, tables) > 0
+
+
+JOB_FUNCTIONS = {
+    "digest_outbox": "digest_outbox_report",
+    "daily_alert_job": "daily_alert_job",
+    "hourly_alert_job": "hourly_alert_job",
+}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_report_matches_reference_sql(spark, data_root, folder, name, sql):
