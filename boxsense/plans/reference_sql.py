@@ -595,7 +595,7 @@ missing AS (
 """,
 )
 
-PROFILE_QUALITY_CHECK = """
+PROFILE_QUALITY_CHECK = r"""
 SELECT profile_id, household_id, cat_name, problems FROM (
     SELECT p.profile_id, p.household_id, p.cat_name, list_filter([
         CASE WHEN p.avg_weight IS NULL OR p.weight_range IS NULL THEN 'null_weight' END,
