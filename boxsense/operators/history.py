@@ -54,6 +54,26 @@ def history_merge_all(activity: DataFrame, fetches: DataFrame) -> DataFrame:
     )
 
 
+def history_merge_keyed(activity: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The same history as `history_merge_all`, decided on narrow keys first.
+
+    The first delivering fetch of every (household_id, ts) is found by an
+    aggregate over (household_id, ts, replay key) only, combined per task before
+    the shuffle; rows are then kept by a semi-join on that winner. Filters that
+    later steps put on other columns (event kind, text prefix) pass below the
+    semi-join, so only the rows a report needs are shuffled wide, never the
+    whole activity with its long diagnostic texts.
+    """
+    ordered = replay_order(activity, fetches)
+    firsts = ordered.groupBy("household_id", "ts").agg(F.min("_replay").alias("_first"))
+    cond = (
+        (ordered["household_id"] == firsts["household_id"])
+        & ordered["ts"].eqNullSafe(firsts["ts"])
+        & (ordered["_replay"] == firsts["_first"])
+    )
+    return ordered.join(firsts, cond, "left_semi").select(*ACTIVITY_COLUMNS)
+
+
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     cond = None
     for k in keys:

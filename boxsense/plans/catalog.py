@@ -40,14 +40,24 @@ CAP_RECORDS = 100
 
 
 class Fleet:
-    """The history and parsed events of one table folder, built lazily."""
+    """The history and parsed events of one table folder, built lazily.
 
-    def __init__(self, spark: SparkSession, tables_dir: str, cfg: Settings = DEFAULT_SETTINGS):
+    `merge` picks how the history is decided: "window" (one shuffle of the rows
+    by household and timestamp) or "keyed" (a narrow aggregate of the keys, then
+    a semi-join that only ships the rows a report reads). The first is faster
+    when reports read most rows; the second when rows are wide and reports read
+    a slice, such as only weights.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, cfg: Settings = DEFAULT_SETTINGS, merge: str = "window"):
         self.spark = spark
         self.tables = Tables(spark, tables_dir)
         self.cfg = cfg
+        self.merge = merge
 
     def history(self) -> DataFrame:
+        if self.merge == "keyed":
+            return history.history_merge_keyed(self.tables.activity_log, self.tables.fetches)
         return history.history_merge_all(self.tables.activity_log, self.tables.fetches)
 
     def events(self, keep=()) -> DataFrame:

@@ -265,3 +265,16 @@ def test_digest_defaults_and_empty_details(spark):
     out = digest.digest_outbox(alerts, fx.households(spark, prefix=None)).collect()[0]
     assert out["subject"] == "Pet alert: small (1 total)"
     assert out["body"] == "small (1 alert):\n  - missed_day_detection"
+
+
+def test_keyed_merge_equals_window_merge(spark, data_root):
+    import os
+
+    from boxsense.sources.tables import Tables
+
+    t = Tables(spark, os.path.join(data_root, "odd"))
+    a = history.history_merge_all(t.activity_log, t.fetches)
+    b = history.history_merge_keyed(t.activity_log, t.fetches)
+    assert sorted(tuple(str(x) for x in r) for r in a.collect()) == sorted(
+        tuple(str(x) for x in r) for r in b.collect()
+    )
