@@ -167,9 +167,13 @@ def usage_slope(daily: DataFrame) -> DataFrame:
 
 
 def slope_exceeds(threshold: float):
-    """Exact test slope > threshold on the integer numerator and denominator."""
-    t = F.lit(Decimal(str(threshold)))
-    return (F.col("_den") > 0) & (F.col("_num").cast("decimal(38,0)") > F.col("_den").cast("decimal(38,0)") * t)
+    """Exact test slope > threshold on the integer numerator and denominator.
+
+    The threshold is taken as the fraction p/q of its decimal text, so the test
+    is num * q > den * p in integers, with no rounding anywhere.
+    """
+    p, q = Decimal(str(threshold)).as_integer_ratio()
+    return (F.col("_den") > 0) & (F.col("_num") * F.lit(q) > F.col("_den") * F.lit(p))
 
 
 def seen_today(visits: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ visits AS (
     ) WHERE pick = 1
 ),
 all_visits AS (
-    SELECT household_id, device_id, event_id, ts, value, cat_name FROM (
+    SELECT household_id, device_id, event_id, ts, value, cat_name, logged_at FROM (
         SELECT w.*, b.cat_name,
             row_number() OVER (PARTITION BY w.rid ORDER BY b.priority DESC, b.profile_id DESC) AS pick
         FROM (SELECT *, row_number() OVER () AS rid FROM events
@@ -622,3 +622,151 @@ WHERE event_type IN ('Cat Sensor Fault', 'Dump Home Position Fault', 'Dump Posit
 GROUP BY ALL
 """
 )
+
+
+# --- replays: every evaluation date of the span, one run per date ---------------------
+
+_RUNS = """
+runs AS (
+    SELECT d, to_timestamp((d - DATE '1970-01-01') * 86400) AS m
+    FROM (SELECT CAST(unnest(generate_series(DATE '2026-09-13', DATE '2026-10-18', INTERVAL 1 DAY)) AS DATE) AS d)
+)
+"""
+
+
+def _daily_runs(p: str, visit_filter: str = "TRUE") -> str:
+    """CTEs `{p}daily` holding the daily suite of every run date in `runs`."""
+    return f"""
+{p}rv AS (
+    SELECT r.d, r.m, v.* FROM runs r JOIN all_visits v
+      ON v.ts >= r.m - INTERVAL 6 DAY AND v.ts < r.m + INTERVAL 1 DAY AND {visit_filter}
+),
+{p}stats AS (
+    SELECT d, household_id, cat_name, avg(value) AS mw, stddev_samp(value) AS sw
+    FROM {p}rv WHERE ts <= m GROUP BY d, household_id, cat_name
+),
+{p}per AS (
+    SELECT d, household_id, cat_name, period,
+        (2 * sum(CAST(round(value * 1000000) AS BIGINT)) + count(*) * 10000) // (count(*) * 20000) AS h
+    FROM (
+        SELECT v.*, CASE WHEN v.ts >= v.m - INTERVAL 6 DAY AND v.ts <= v.m - INTERVAL 4 DAY THEN 'past'
+                         WHEN v.ts >= v.m - INTERVAL 3 DAY AND v.ts <= v.m - INTERVAL 1 DAY THEN 'current' END AS period
+        FROM {p}rv v JOIN {p}stats s USING (d, household_id, cat_name)
+        WHERE abs(v.value - s.mw) <= 2 * s.sw
+    ) WHERE period IS NOT NULL GROUP BY ALL
+),
+{p}cmp AS (
+    SELECT p.d, p.household_id, p.cat_name, p.h AS ph, c.h AS ch, p.h - c.h AS dh
+    FROM (SELECT * FROM {p}per WHERE period = 'past') p
+    JOIN (SELECT * FROM {p}per WHERE period = 'current') c USING (d, household_id, cat_name)
+),
+{p}counts AS (
+    SELECT d, household_id, cat_name, CAST({utc_date('ts')} - (d - 6) AS BIGINT) AS x, count(*) AS y
+    FROM {p}rv WHERE ts <= m GROUP BY ALL
+),
+{p}slopes AS (
+    SELECT d, household_id, cat_name,
+        count(*) * sum(x * y) - sum(x) * sum(y) AS num, count(*) * sum(x * x) - sum(x) * sum(x) AS den
+    FROM {p}counts GROUP BY d, household_id, cat_name
+),
+{p}seen AS (SELECT DISTINCT d, household_id, cat_name FROM {p}rv WHERE ts >= m),
+{p}daily AS (
+    SELECT household_id, d AS date, cat_name, 'weight_trajectory_detection' AS rule_triggered,
+        cat_name || ' weight changed by ' || CAST(dh / 100.0 AS VARCHAR) || ', from '
+            || CAST(ph / 100.0 AS VARCHAR) || ' to ' || CAST(ch / 100.0 AS VARCHAR) AS details,
+        CAST(NULL AS TIMESTAMPTZ) AS evidence_ts
+    FROM {p}cmp WHERE dh > 50
+    UNION ALL
+    SELECT household_id, d, cat_name, 'upward_usage_trend_detection',
+        cat_name || ' has been using the litter box more over the past 6 days', CAST(NULL AS TIMESTAMPTZ)
+    FROM {p}slopes WHERE den > 0 AND 2 * num > den
+    UNION ALL
+    SELECT household_id, d, cat_name, 'missed_day_detection',
+        cat_name || ' was not seen using the litter box today', CAST(NULL AS TIMESTAMPTZ)
+    FROM (
+        SELECT r.d, c.household_id, c.cat_name
+        FROM runs r CROSS JOIN (SELECT DISTINCT household_id, cat_name FROM cat_profiles) c
+        EXCEPT SELECT * FROM {p}seen
+    )
+)
+"""
+
+
+_HOURLY_RUNS = """
+hr_windows AS (
+    SELECT d, household_id, cat_name, to_timestamp(floor(epoch(ts) / 7200) * 7200) AS ws, count(*) AS n
+    FROM r_rv WHERE ts >= m GROUP BY ALL
+),
+hr_numbered AS (
+    SELECT r.d, r.m, e.*, sum(CASE WHEN e.event_type = 'Cat Detected' THEN 1 ELSE 0 END) OVER (
+        PARTITION BY r.d, e.household_id, e.device_id ORDER BY e.ts
+        RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+    FROM runs r JOIN events e ON e.ts >= r.m - INTERVAL 6 DAY AND e.ts < r.m + INTERVAL 1 DAY
+),
+hr_rolled AS (
+    SELECT d, m, household_id, device_id, sid,
+        min(ts) FILTER (WHERE event_type = 'Cat Detected') AS start_time,
+        max(ts) FILTER (WHERE event_type = 'Clean Cycle Complete') AS end_time,
+        first(value ORDER BY ts, event_id) FILTER (WHERE event_type = 'Pet Weight Recorded' AND value IS NOT NULL) AS value
+    FROM hr_numbered GROUP BY d, m, household_id, device_id, sid
+),
+hr_named AS (
+    SELECT * FROM (
+        SELECT s.*, (epoch_us(s.end_time) // 1000000) - (epoch_us(s.start_time) // 1000000) - 480 AS dur, b.cat_name,
+            row_number() OVER (PARTITION BY s.d, s.household_id, s.device_id, s.sid
+                               ORDER BY b.priority DESC, b.profile_id DESC) AS pick
+        FROM hr_rolled s JOIN bands b ON s.household_id = b.household_id AND s.value BETWEEN b.lo AND b.hi
+        WHERE s.start_time IS NOT NULL AND s.end_time IS NOT NULL
+    ) WHERE pick = 1
+),
+hr_base AS (
+    SELECT d, household_id, cat_name, avg(dur) AS md, stddev_samp(dur) AS sd
+    FROM hr_named WHERE start_time < m GROUP BY d, household_id, cat_name
+),
+hourly_runs AS (
+    SELECT household_id, d AS date, cat_name, 'sudden_usage_spike_detection' AS rule_triggered,
+        'over 2 hours, ' || cat_name || ' used the litter box ' || n || ' times' AS details, ws AS evidence_ts
+    FROM hr_windows WHERE n > 3
+    UNION ALL
+    SELECT s.household_id, s.d, s.cat_name, 'visit_duration_anomaly_detection',
+        s.cat_name || ' was in the litter box for an anomalous duration of ' || s.dur || ' seconds', s.start_time
+    FROM hr_named s JOIN hr_base b USING (d, household_id, cat_name)
+    WHERE s.start_time >= s.m AND abs(s.dur - b.md) / nullif(b.sd, 0) > 2
+)
+"""
+
+_REPLAY_CTES = _RUNS + "," + _daily_runs("r_")
+ALERT_REPLAY_BACKFILL = _q("SELECT * FROM r_daily", _REPLAY_CTES)
+HOURLY_REPLAY_BACKFILL = _q("SELECT * FROM hourly_runs", _REPLAY_CTES + "," + _HOURLY_RUNS)
+ALERT_DEDUP = _q(
+    """
+SELECT household_id, date, cat_name, rule_triggered, details, evidence_ts, count(*) AS occurrences
+FROM (SELECT * FROM r_daily UNION ALL SELECT * FROM hourly_runs)
+GROUP BY ALL
+""",
+    _REPLAY_CTES + "," + _HOURLY_RUNS,
+)
+FLEET_ALERT_ROLLUP = _q(
+    """
+SELECT date, rule_triggered, count(*) AS alerts, count(DISTINCT household_id) AS households,
+    count(DISTINCT (household_id, cat_name)) AS cats
+FROM r_daily GROUP BY date, rule_triggered
+""",
+    _REPLAY_CTES,
+)
+ALERT_STORE_UPSERT = _q(
+    """
+SELECT household_id, date, 'daily' AS suite, cat_name, rule_triggered, details, evidence_ts FROM r_daily
+UNION ALL
+SELECT household_id, date, 'hourly', cat_name, rule_triggered, details, evidence_ts FROM hourly_runs
+""",
+    _REPLAY_CTES + "," + _HOURLY_RUNS,
+)
+LATE_ALERT_CHANGES = _q(
+    """
+SELECT *, 'added_late' AS change FROM (SELECT * FROM r_daily EXCEPT ALL SELECT * FROM k_daily)
+UNION ALL
+SELECT *, 'withdrawn_late' FROM (SELECT * FROM k_daily EXCEPT ALL SELECT * FROM r_daily)
+""",
+    _REPLAY_CTES + "," + _daily_runs("k_", "v.logged_at < r.m + INTERVAL 1 DAY"),
+)

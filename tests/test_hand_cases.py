@@ -120,7 +120,14 @@ def test_rolling_spike_catches_straddling_burst(spark):
 
 @pytest.mark.parametrize(
     "per_day,alert",
-    [({27: 1, 28: 2, 29: 3}, True), ({27: 1, 28: 1, 29: 2}, False), ({24: 1, 29: 4}, True), ({28: 5}, False)],
+    [
+        ({27: 1, 28: 2, 29: 3}, True),
+        ({27: 1, 28: 1, 29: 2}, False),
+        ({24: 1, 29: 4}, True),
+        ({28: 5}, False),
+        ({28: 1, 29: 2}, True),  # slope 1 from numerator 1 over denominator 1
+        ({27: 2, 29: 3}, False),  # slope exactly 0.5 over two days
+    ],
 )
 def test_trend(spark, per_day, alert):
     rows = [fx.weight(fx.at(d, 8, i), 4.1) for d, n in per_day.items() for i in range(n)]

@@ -64,6 +64,12 @@ CASES = [
 
 
 JOB_CASES = [
+    ("alert_replay_backfill", ref.ALERT_REPLAY_BACKFILL),
+    ("hourly_replay_backfill", ref.HOURLY_REPLAY_BACKFILL),
+    ("alert_store_upsert", ref.ALERT_STORE_UPSERT),
+    ("alert_dedup", ref.ALERT_DEDUP),
+    ("fleet_alert_rollup", ref.FLEET_ALERT_ROLLUP),
+    ("late_alert_changes", ref.LATE_ALERT_CHANGES),
     ("digest_outbox", ref.DIGEST_OUTBOX),
     ("daily_alert_job", ref.DIGEST_OUTBOX),
     ("hourly_alert_job", ref.HOURLY_DIGEST_OUTBOX),
@@ -73,11 +79,18 @@ JOB_CASES = [
 @pytest.mark.parametrize("name,sql", JOB_CASES, ids=[c[0] for c in JOB_CASES])
 def test_job_output_matches_reference_sql(spark, data_root, name, sql):
     tables = os.path.join(data_root, "sf0.01")
-    df = getattr(jobs, JOB_FUNCTIONS[name])(spark, tables)
+    module = jobs if hasattr(jobs, JOB_FUNCTIONS[name]) else catalog
+    df = getattr(module, JOB_FUNCTIONS[name])(spark, tables)
     assert assert_same_rows(df, sql, tables) > 0
 
 
 JOB_FUNCTIONS = {
+    "alert_replay_backfill": "alert_replay_backfill",
+    "hourly_replay_backfill": "hourly_replay_backfill",
+    "alert_store_upsert": "alert_store_upsert",
+    "alert_dedup": "alert_dedup",
+    "fleet_alert_rollup": "fleet_alert_rollup",
+    "late_alert_changes": "late_alert_changes",
     "digest_outbox": "digest_outbox_report",
     "daily_alert_job": "daily_alert_job",
     "hourly_alert_job": "hourly_alert_job",
