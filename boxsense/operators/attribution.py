@@ -47,9 +47,9 @@ def attribute_values(df: DataFrame, profiles: DataFrame, value_col: str = "value
     out = joined.withColumn("_win", band_winner(value_col))
     if how != "left":
         out = out.filter(F.col("_win").isNotNull())
-    return out.withColumn("cat_name", F.col("_win.cat_name")).withColumn(
-        "profile_id", F.col("_win.profile_id")
-    ).drop("_bands", "_win")
+    return out.withColumns({"cat_name": F.col("_win.cat_name"), "profile_id": F.col("_win.profile_id")}).drop(
+        "_bands", "_win"
+    )
 
 
 def weight_events(events: DataFrame) -> DataFrame:

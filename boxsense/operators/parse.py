@@ -47,13 +47,9 @@ def classify(raw: DataFrame, status_labels: DataFrame) -> DataFrame:
         .when(is_text & ~(is_weight | is_counter), F.lit("unrecognised_text"))
         .when(~(is_status | is_text) | F.col("action_kind").isNull(), F.lit("unknown_kind"))
     )
-    return (
-        joined.withColumn("event_type", event_type)
-        .withColumn("value", value.cast("double"))
-        .withColumn("raw", action)
-        .withColumn("reject_reason", reason)
-        .drop("_status", "_label")
-    )
+    return joined.withColumns(
+        {"event_type": event_type, "value": value.cast("double"), "raw": action, "reject_reason": reason}
+    ).drop("_status", "_label")
 
 
 def parse_events(raw: DataFrame, status_labels: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -46,11 +46,9 @@ def expand_runs(
         lo = F.greatest(lo, utc_date(F.col(known_col)))
     hi = F.least(F.date_add(utc_date(F.col(anchor)), hi_days), F.lit(dates.last))
     return (
-        scoped.withColumn("_lo", lo)
-        .withColumn("_hi", hi)
+        scoped.withColumns({"_lo": lo, "_hi": hi})
         .filter(F.col("_lo") <= F.col("_hi"))
-        .withColumn("as_of", F.explode(F.sequence(F.col("_lo"), F.col("_hi"))))
-        .drop("_lo", "_hi")
+        .select(*df.columns, F.explode(F.sequence(F.col("_lo"), F.col("_hi"))).alias("as_of"))
     )
 
 

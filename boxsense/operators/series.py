@@ -75,9 +75,13 @@ def period_averages(trimmed: DataFrame, cfg: Settings, whole_days: bool = False)
         .filter(F.col("period").isNotNull())
         .groupBy(*CAT_KEYS, "period")
         .agg(F.sum(to_millionths(F.col("value"))).alias("_s"), F.count(F.lit(1)).alias("n_readings"))
-        .withColumn("average_h", mean_hundredths(F.col("_s"), F.col("n_readings")))
+        .select(
+            *CAT_KEYS,
+            "period",
+            "n_readings",
+            mean_hundredths(F.col("_s"), F.col("n_readings")).alias("average_h"),
+        )
         .withColumn("average_weight", hundredths_to_double(F.col("average_h")))
-        .drop("_s")
     )
 
 
@@ -102,14 +106,15 @@ def compare_periods(trimmed: DataFrame, cfg: Settings, whole_days: bool = False)
     )
     past_h = F.when(F.col("_np") > 0, mean_hundredths(F.col("_sp"), F.col("_np")))
     current_h = F.when(F.col("_nc") > 0, mean_hundredths(F.col("_sc"), F.col("_nc")))
-    return (
-        agg.withColumn("past_h", past_h)
-        .withColumn("current_h", current_h)
-        .withColumn("difference_h", F.col("past_h") - F.col("current_h"))
-        .withColumn("past_average", hundredths_to_double(F.col("past_h")))
-        .withColumn("current_average", hundredths_to_double(F.col("current_h")))
-        .withColumn("difference", hundredths_to_double(F.col("difference_h")))
-        .drop("_sp", "_np", "_sc", "_nc")
+    both = agg.select(*CAT_KEYS, past_h.alias("past_h"), current_h.alias("current_h"))
+    return both.select(
+        *CAT_KEYS,
+        "past_h",
+        "current_h",
+        (F.col("past_h") - F.col("current_h")).alias("difference_h"),
+        hundredths_to_double(F.col("past_h")).alias("past_average"),
+        hundredths_to_double(F.col("current_h")).alias("current_average"),
+        hundredths_to_double(F.col("past_h") - F.col("current_h")).alias("difference"),
     )
 
 
@@ -133,8 +138,12 @@ def daily_counts(visits: DataFrame, cfg: Settings) -> DataFrame:
     L = cfg.lookback_days
     return (
         visits.filter(in_range(F.col("ts"), L, 0))
-        .withColumn("visit_date", utc_date(F.col("ts")))
-        .withColumn("day_index", F.datediff(F.col("visit_date"), F.date_sub(F.col("as_of"), L)))
+        .withColumns(
+            {
+                "visit_date": utc_date(F.col("ts")),
+                "day_index": F.datediff(utc_date(F.col("ts")), F.date_sub(F.col("as_of"), L)),
+            }
+        )
         .groupBy(*CAT_KEYS, "visit_date", "day_index")
         .agg(F.count(F.lit(1)).alias("daily_count"))
     )
@@ -158,12 +167,8 @@ def usage_slope(daily: DataFrame) -> DataFrame:
     n = F.col("n_days")
     num = n * F.col("_sxy") - F.col("_sx") * F.col("_sy")
     den = n * F.col("_sxx") - F.col("_sx") * F.col("_sx")
-    return (
-        agg.withColumn("_num", num)
-        .withColumn("_den", den)
-        .withColumn("slope", F.when(F.col("_den") != 0, F.col("_num").cast("double") / F.col("_den")))
-        .drop("_sx", "_sy", "_sxy", "_sxx")
-    )
+    parts = agg.select(*CAT_KEYS, "n_days", num.alias("_num"), den.alias("_den"))
+    return parts.withColumn("slope", F.when(F.col("_den") != 0, F.col("_num").cast("double") / F.col("_den")))
 
 
 def slope_exceeds(threshold: float):
