@@ -389,12 +389,21 @@ def fleet_alert_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_alert_changes(spark: SparkSession, tables_dir: str, dates: RunDates | None = None) -> DataFrame:
-    """Daily alerts that change per replayed date once late-arriving rows are included."""
+    """Daily alerts that change per replayed date once late-arriving rows are included.
+
+    Both replays read the same parsed events (with logged_at), so the history
+    is derived once; the as-known replay only lets a visit reach runs on or
+    after the day it was logged. The bag difference is a signed count per
+    distinct alert, expanded back to one row per surplus copy.
+    """
     fleet = Fleet(spark, tables_dir)
     span = dates or replay_span()
-    final = rules.daily_alerts(fleet.inputs(span)).withColumn("_side", F.lit(1))
-    known = rules.daily_alerts(fleet.inputs(span, known=True)).withColumn("_side", F.lit(-1))
-    counted = final.unionByName(known).groupBy(*ALERT_COLUMNS).agg(F.sum("_side").alias("_net"))
+    events = fleet.events(keep=("logged_at",))
+    profiles = fleet.tables.cat_profiles
+    final = rules.daily_alerts(rules.RuleInputs(events, profiles, span, fleet.cfg))
+    known = rules.daily_alerts(rules.RuleInputs(events, profiles, span, fleet.cfg, "logged_at"))
+    signed = final.withColumn("_side", F.lit(1)).unionByName(known.withColumn("_side", F.lit(-1)))
+    counted = signed.groupBy(*ALERT_COLUMNS).agg(F.sum("_side").alias("_net"))
     changes = counted.filter(F.col("_net") != 0).withColumn(
         "change", F.when(F.col("_net") > 0, F.lit("added_late")).otherwise(F.lit("withdrawn_late"))
     )
@@ -403,7 +412,6 @@ def late_alert_changes(spark: SparkSession, tables_dir: str, dates: RunDates | N
     )
 
 
-
 # --- fleet monitoring -----------------------------------------------------------
 
 
