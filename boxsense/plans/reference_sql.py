@@ -770,3 +770,22 @@ SELECT *, 'withdrawn_late' FROM (SELECT * FROM k_daily EXCEPT ALL SELECT * FROM
 """,
     _REPLAY_CTES + "," + _daily_runs("k_", "v.logged_at < r.m + INTERVAL 1 DAY"),
 )
+
+
+# --- persisted tables read back -----------------------------------------------------
+
+HISTORY_REFRESH = _q(
+    f"SELECT history.*, {utc_date('ts')} AS event_date FROM history"
+)
+HISTORY_APPEND = (
+    "SELECT m.*, "
+    + UTC_DATE.format(c="m.ts")
+    + " AS event_date FROM (\n"
+    + INCREMENTAL_MERGE
+    + "\n) m"
+)
+ACTIVITY_EXPORT_INGEST = _q(
+    f"""
+SELECT household_id, device_id, event_id, ts, event_type, value, raw, {utc_date('ts')} AS event_date FROM events
+"""
+)

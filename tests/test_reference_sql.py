@@ -70,6 +70,9 @@ JOB_CASES = [
     ("alert_dedup", ref.ALERT_DEDUP),
     ("fleet_alert_rollup", ref.FLEET_ALERT_ROLLUP),
     ("late_alert_changes", ref.LATE_ALERT_CHANGES),
+    ("history_refresh", ref.HISTORY_REFRESH),
+    ("history_append", ref.HISTORY_APPEND),
+    ("activity_export_ingest", ref.ACTIVITY_EXPORT_INGEST),
     ("digest_outbox", ref.DIGEST_OUTBOX),
     ("daily_alert_job", ref.DIGEST_OUTBOX),
     ("hourly_alert_job", ref.HOURLY_DIGEST_OUTBOX),
@@ -85,6 +88,9 @@ def test_job_output_matches_reference_sql(spark, data_root, name, sql):
 
 
 JOB_FUNCTIONS = {
+    "history_refresh": "history_refresh_report",
+    "history_append": "history_append_report",
+    "activity_export_ingest": "activity_export_ingest_report",
     "alert_replay_backfill": "alert_replay_backfill",
     "hourly_replay_backfill": "hourly_replay_backfill",
     "alert_store_upsert": "alert_store_upsert",
