@@ -285,3 +285,19 @@ def test_keyed_merge_equals_window_merge(spark, data_root):
     assert sorted(tuple(str(x) for x in r) for r in a.collect()) == sorted(
         tuple(str(x) for x in r) for r in b.collect()
     )
+
+
+def test_band_overlaps_with_extreme_bands(spark):
+    from boxsense.model import PROFILE_SCHEMA
+    from boxsense.operators import fleet
+
+    rows = [
+        (1, 1, "a", 4.0, 1.0, 0, fx.at(1)),
+        (2, 1, "b", 5.5, 1.0, 1, fx.at(1)),
+        (3, 1, "wide", 500000.0, 499990.0, 2, fx.at(1)),  # a mistyped band covering 10 lb and up
+        (4, 1, "far", 2000.0, 1.0, 3, fx.at(1)),
+        (5, 1, "none", 30.0, -1.0, 4, fx.at(1)),
+    ]
+    out = fleet.profile_band_overlaps(spark.createDataFrame(rows, PROFILE_SCHEMA)).collect()
+    pairs = sorted((r["winner_profile_id"], r["loser_profile_id"], r["overlap_low"], r["overlap_high"]) for r in out)
+    assert pairs == [(2, 1, 4.5, 5.0), (4, 3, 1999.0, 2001.0)]
