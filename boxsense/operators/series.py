@@ -145,7 +145,7 @@ def daily_counts(visits: DataFrame, cfg: Settings) -> DataFrame:
             }
         )
         .groupBy(*CAT_KEYS, "visit_date", "day_index")
-        .agg(F.count(F.lit(1)).alias("daily_count"))
+        .agg(F.count("value").alias("daily_count"))
     )
 
 
@@ -182,8 +182,8 @@ def slope_exceeds(threshold: float):
 
 
 def seen_today(visits: DataFrame) -> DataFrame:
-    """Distinct cats with at least one visit on the run date."""
-    return visits.filter(today(F.col("ts"))).select(*CAT_KEYS).distinct()
+    """Distinct cats with at least one visit (a reading) on the run date."""
+    return visits.filter(today(F.col("ts")) & F.col("value").isNotNull()).select(*CAT_KEYS).distinct()
 
 
 def rolling_counts(visits: DataFrame, cfg: Settings) -> DataFrame:
