@@ -129,11 +129,12 @@ def usage_spike_from_visits(visits: DataFrame, cfg: Settings) -> DataFrame:
 
 
 def detect_usage_spike(inputs: RuleInputs) -> DataFrame:
-    """Cats with more than the threshold of visits in one tumbling window today."""
-    if inputs.keep:
-        return usage_spike_from_visits(inputs.visits(), inputs.cfg)
-    visits = attribute_visits(inputs.events, inputs.profiles)
-    return usage_spike_from_visits(expand_runs(visits, inputs.dates, 0, 0), inputs.cfg)
+    """Cats with more than the threshold of visits in one tumbling window today.
+
+    Reads the same dated visits as the daily rules (and the same time slice as
+    the session rules), so suites share one history exchange.
+    """
+    return usage_spike_from_visits(inputs.visits(), inputs.cfg)
 
 
 def usage_trend_from_visits(visits: DataFrame, cfg: Settings) -> DataFrame:
