@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.numbers import hundredths_to_double, mean_hundredths, to_millionths
 from ..functions.timecols import utc_date
 from ..model import Settings
-from .runs import in_range, run_midnight, today
+from .runs import in_range, today
 
 CAT_KEYS = ["household_id", "cat_name", "as_of"]
 
@@ -215,5 +215,4 @@ __all__ = [
     "slope_exceeds",
     "seen_today",
     "rolling_counts",
-    "run_midnight",
 ]

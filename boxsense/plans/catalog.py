@@ -19,7 +19,6 @@ from ..model import (
     ALERT_COLUMNS,
     DEFAULT_SETTINGS,
     EVENT_COLUMNS,
-    HOURLY_RULE_ORDER,
     RunDates,
     Settings,
 )

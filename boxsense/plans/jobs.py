@@ -136,7 +136,7 @@ def alert_run(
     outbox_path = os.path.join(out_dir, "outbox")
     store.write_alerts(spark, alerts, alerts_path, dates.first, dates.last, suite)
     order = DAILY_RULE_ORDER if suite == "daily" else HOURLY_RULE_ORDER
-    digests = digest.digest_outbox(alerts, households, rule_order=order)
+    digests = digest.digest_outbox(alerts, households, inputs.cfg.digest_prefix, order)
     store.write_outbox(spark, digests, outbox_path, dates.first, dates.last, suite)
     alerts.unpersist()
     inputs.release()
