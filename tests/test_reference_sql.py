@@ -79,9 +79,10 @@ JOB_CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", JOB_CASES, ids=[c[0] for c in JOB_CASES])
-def test_job_output_matches_reference_sql(spark, data_root, name, sql):
-    tables = os.path.join(data_root, "sf0.01")
+def test_job_output_matches_reference_sql(spark, data_root, folder, name, sql):
+    tables = os.path.join(data_root, folder)
     module = jobs if hasattr(jobs, JOB_FUNCTIONS[name]) else catalog
     df = getattr(module, JOB_FUNCTIONS[name])(spark, tables)
     assert assert_same_rows(df, sql, tables) > 0
