@@ -29,7 +29,7 @@ from ..model import (
 from . import series
 from .attribution import attribute_sessions, attribute_visits
 from .runs import expand_runs, run_dates_frame
-from .sessions import duration_baseline, score_durations, session_rollup_by_run
+from .sessions import duration_baseline, score_durations, session_input, session_rollup_by_run
 
 
 def _alerts(df: DataFrame, rule: str, details, evidence=None) -> DataFrame:
@@ -76,11 +76,18 @@ class RuleInputs:
         return self._hold("visits", build)
 
     def sessions(self) -> DataFrame:
-        """Attributed sessions of every run date."""
-        return self._hold(
-            "sessions",
-            lambda: attribute_sessions(session_rollup_by_run(self.events, self.dates, self.cfg), self.profiles),
-        )
+        """Attributed sessions of every run date.
+
+        Session numbering reads its input twice (per-hour totals, then the
+        numbering itself); when kept, that input is persisted so the history
+        behind it is derived once.
+        """
+
+        def build():
+            relevant = self._hold("session_events", lambda: session_input(self.events, self.dates, self.cfg))
+            return attribute_sessions(session_rollup_by_run(relevant, self.dates, self.cfg), self.profiles)
+
+        return self._hold("sessions", build)
 
     def release(self) -> None:
         if self.keep:

@@ -96,6 +96,18 @@ def session_rollup(numbered: DataFrame, cfg: Settings) -> DataFrame:
     return _finish(rolled, cfg, keys)
 
 
+def session_input(events: DataFrame, dates: RunDates, cfg: Settings, window_start_days: int | None = None) -> DataFrame:
+    """The events sessions of the run dates are built from: detections, completed
+    cycles and weights in [first - L, last + 1)."""
+    L = cfg.lookback_days if window_start_days is None else window_start_days
+    ts = F.col("ts")
+    return events.filter(
+        F.col("event_type").isin(*SESSION_EVENT_TYPES)
+        & (ts >= F.lit(utc_instant(dates.first, -L)))
+        & (ts < F.lit(utc_instant(dates.last, 1)))
+    )
+
+
 def session_rollup_by_run(
     events: DataFrame,
     dates: RunDates,
@@ -111,11 +123,7 @@ def session_rollup_by_run(
     """
     L = cfg.lookback_days if window_start_days is None else window_start_days
     ts = F.col("ts")
-    relevant = events.filter(
-        F.col("event_type").isin(*SESSION_EVENT_TYPES)
-        & (ts >= F.lit(utc_instant(dates.first, -L)))
-        & (ts < F.lit(utc_instant(dates.last, 1)))
-    )
+    relevant = session_input(events, dates, cfg, window_start_days)
     numbered = session_ids(relevant).filter(F.col("session_start").isNotNull())
     keys = DEVICE_KEYS + ["session_id"]
     slices = numbered.withColumn("_day", utc_date(ts)).groupBy(*keys, "session_start", "_day").agg(
