@@ -4,7 +4,7 @@
     python -m boxsense hourly  --tables DIR --out DIR [--date YYYY-MM-DD]
     python -m boxsense replay  --tables DIR --out DIR --first D --last D [--suite daily|hourly]
     python -m boxsense refresh --tables DIR --out DIR
-    python -m boxsense ingest  --tables DIR --out DIR
+    python -m boxsense ingest  --tables DIR --out DIR [--history PATH]
 
 `daily` and `hourly` write alerts and digests under OUT/alerts and OUT/outbox,
 replacing only the run's (date, suite) partitions; `refresh` brings the history
@@ -23,6 +23,7 @@ from pyspark.sql import SparkSession
 
 from .model import RunDates, as_date
 from .plans import catalog, jobs
+from .sources import store
 from .sources.tables import Tables
 
 
@@ -35,6 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--first", help="first replay date")
     p.add_argument("--last", help="last replay date")
     p.add_argument("--suite", default="daily", choices=["daily", "hourly"])
+    p.add_argument("--history", help="ingest: parse this persisted history table instead of merging the fetches")
     return p
 
 
@@ -56,7 +58,8 @@ def main(argv: list[str] | None = None) -> int:
         print(f"history holds {table.count()} rows")
     else:
         t = Tables(spark, args.tables)
-        events = jobs.activity_export_ingest(spark, t.activity_log, t.fetches, t.status_labels, args.out)
+        merged = store.read_history(spark, args.history) if args.history else None
+        events = jobs.activity_export_ingest(spark, t.activity_log, t.fetches, t.status_labels, args.out, merged)
         print(f"{events.count()} events written")
     return 0
 

@@ -91,14 +91,23 @@ def history_refresh(
 
 
 def activity_export_ingest(
-    spark: SparkSession, activity: DataFrame, fetches: DataFrame, status_labels: DataFrame, out_dir: str
+    spark: SparkSession,
+    activity: DataFrame,
+    fetches: DataFrame,
+    status_labels: DataFrame,
+    out_dir: str,
+    merged: DataFrame | None = None,
 ) -> DataFrame:
     """Merge, parse and write the typed event table; rejected rows go to quarantine.
 
-    Both tables are rewritten whole, so a rerun over the same input leaves them
-    unchanged. Returns the event table read back.
+    Pass `merged` (for instance the table kept by `history_refresh`) to parse an
+    already merged history instead of replaying the fetches again. Both tables
+    are rewritten whole, so a rerun over the same input leaves them unchanged.
+    Returns the event table read back.
     """
-    merged = history.history_merge_all(activity, fetches)
+    if merged is None:
+        merged = history.history_merge_all(activity, fetches)
+    merged = merged.select(*ACTIVITY_COLUMNS)
     classified = parse.classify(merged, status_labels).persist(StorageLevel.MEMORY_AND_DISK)
     events_path = os.path.join(out_dir, "events")
     quarantine_path = os.path.join(out_dir, "quarantine")

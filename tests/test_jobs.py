@@ -95,3 +95,14 @@ def test_backfill_rerun_with_fewer_alerts_replaces_the_date(spark, sf001):
     )
     jobs.alert_backfill(spark, empty, path, "daily")
     assert store.read_alerts(spark, path).count() == 0
+
+
+def test_ingest_of_a_persisted_history_equals_ingest_from_fetches(spark, sf0001):
+    t = Tables(spark, sf0001)
+    root = _scratch()
+    kept = jobs.history_refresh(spark, t.activity_log, t.fetches, os.path.join(root, "history"))
+    from_table = jobs.activity_export_ingest(
+        spark, t.activity_log, t.fetches, t.status_labels, os.path.join(root, "a"), merged=kept
+    )
+    from_fetches = jobs.activity_export_ingest(spark, t.activity_log, t.fetches, t.status_labels, os.path.join(root, "b"))
+    assert _bag(from_table) == _bag(from_fetches)
