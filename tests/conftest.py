@@ -76,11 +76,6 @@ def _norm(v):
     return v
 
 
-def normalized(rows, cols):
-    out = [tuple(_norm(r[c] if not isinstance(r, tuple) else r[i]) for i, c in enumerate(cols)) for r in rows]
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
-
-
 def assert_same_rows(df, sql: str, tables_dir: str):
     cols = df.columns
     spark_rows = [tuple(r[c] for c in cols) for r in df.collect()]
