@@ -106,22 +106,39 @@ def new_rows(stored: DataFrame, fetched: DataFrame, keys: Sequence[str] = DEFAUL
     return fetched.join(stored_keys, _null_safe_on(fetched, stored_keys, keys), "left_anti")
 
 
-def history_cap(activity: DataFrame, n: int) -> DataFrame:
+# Spark applies a row_number limit per task before the shuffle up to this n
+# (spark.sql.optimizer.windowGroupLimitThreshold); above it the cap is split.
+GROUP_LIMIT_THRESHOLD = 1000
+CAP_SPLITS = 64
+
+
+def _newest_first(*keys: str):
+    return Window.partitionBy(*keys).orderBy(
+        F.col("ts").desc_nulls_last(), F.col("event_id").desc(), F.col("fetch_id").desc()
+    )
+
+
+def _keep_newest(df: DataFrame, n: int, keys: list[str]) -> DataFrame:
+    return df.withColumn("_rank", F.row_number().over(_newest_first(*keys))).filter(F.col("_rank") <= n).drop("_rank")
+
+
+def history_cap(activity: DataFrame, n: int, splits: int | None = None) -> DataFrame:
     """At most the newest `n` records of each device, as a capped fetch returns them.
 
     Newest by ts (NULL last), then event_id, then fetch_id. For n up to Spark's
     window group-limit threshold the limit is applied per task before the
     shuffle, so a device with a huge history never ships more than n rows from
-    any task.
+    any task. For larger n (or when `splits` is given) each device is first cut
+    to its newest n rows within each of `splits` hash slices, then to n overall:
+    exact, and no task ever ranks more than `splits` x n rows of one device.
     """
-    order = Window.partitionBy("household_id", "device_id").orderBy(
-        F.col("ts").desc_nulls_last(), F.col("event_id").desc(), F.col("fetch_id").desc()
-    )
-    return (
-        activity.withColumn("_rank", F.row_number().over(order))
-        .filter(F.col("_rank") <= n)
-        .drop("_rank")
-    )
+    keys = ["household_id", "device_id"]
+    if splits is None and n <= GROUP_LIMIT_THRESHOLD:
+        return _keep_newest(activity, n, keys)
+    slices = splits or CAP_SPLITS
+    sliced = activity.withColumn("_slice", F.pmod(F.xxhash64("event_id", "fetch_id", "ts"), F.lit(slices)))
+    candidates = _keep_newest(sliced, n, keys + ["_slice"]).drop("_slice")
+    return _keep_newest(candidates, n, keys)
 
 
 def event_dedup_by_identity(activity: DataFrame) -> DataFrame:

@@ -301,3 +301,18 @@ def test_band_overlaps_with_extreme_bands(spark):
     out = fleet.profile_band_overlaps(spark.createDataFrame(rows, PROFILE_SCHEMA)).collect()
     pairs = sorted((r["winner_profile_id"], r["loser_profile_id"], r["overlap_low"], r["overlap_high"]) for r in out)
     assert pairs == [(2, 1, 4.5, 5.0), (4, 3, 1999.0, 2001.0)]
+
+
+def test_history_cap_split_path_equals_direct_path(spark, data_root):
+    import os
+
+    from boxsense.sources.tables import Tables
+
+    activity = Tables(spark, os.path.join(data_root, "odd")).activity_log
+    for n in (1, 37, 100):
+        direct = history.history_cap(activity, n)
+        split = history.history_cap(activity, n, splits=7)
+        # Exact repeats may be kept in either copy; compare as bags of rows.
+        a = sorted(tuple(str(x) for x in r) for r in direct.collect())
+        b = sorted(tuple(str(x) for x in r) for r in split.collect())
+        assert a == b
