@@ -25,8 +25,8 @@ def normalised(text: Column) -> Column:
 
 
 def mark_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Adds keep_id, group_size and kept to every row, and replaces the text by nothing: the text column is dropped."""
-    text = F.col(text_col)
+    """Every row without its text but with keep_id, group_size and kept, which replace columns of these names."""
+    text, carried = F.col(text_col), [c for c in df.columns if c not in (text_col, "keep_id", "group_size", "kept")]
     size = F.octet_length(whole_text(text))
     start = F.xxhash64(normalised(F.substring(text, 1, PREFIX)))
     rows = df.withColumns({"__size": size, "__start": start})
@@ -37,7 +37,7 @@ def mark_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     same = ["__size", "__start", "__full"]
     groups = rows.where("__full is not null").groupBy(*same).agg(F.max(id_col).alias("__keep"), F.count("*").alias("__copies")).where("__copies > 1")
     return rows.join(groups, same, "left").select(
-        *(c for c in df.columns if c != text_col),
+        *carried,
         F.coalesce("__keep", id_col).alias("keep_id"),
         F.coalesce("__copies", F.lit(1)).alias("group_size"),
         F.coalesce(F.col(id_col) == F.col("__keep"), F.lit(True)).alias("kept"),

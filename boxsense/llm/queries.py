@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxsense.llm import exact, packing, secrets, warc
+from boxsense.llm import exact, mixing, neardup, packing, personal, quality, secrets, warc
 from boxsense.llm.bpe import token_decoder, token_encoder
 from boxsense.sources.workspace import fresh_run_dir
 
@@ -57,9 +57,54 @@ def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def _count(spans: Column, kind: str) -> Column:
-    rank = secrets.KINDS.index(kind)
-    return F.size(F.filter(spans, lambda s: s["rank"] == rank)).cast("long").alias(f"n_{kind}")
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the smallest id of its group of near duplicates."""
+    return neardup.group_near_duplicates(_documents(spark, sf_dir), fresh_run_dir(spark, "near-duplicates"))
+
+
+def _fold(of: int = 5) -> Column:
+    """A stable split of documents by their ids."""
+    return F.crc32(F.col("doc_id").cast("string")) % of
+
+
+def language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Model and unigram scores of every document, learnt from four fifths of them."""
+    docs, folder = _documents(spark, sf_dir), fresh_run_dir(spark, "language-model")
+    training = docs.where(_fold() != 1).select("text")
+    words = mixing.count_words(training, folder)
+    scores = mixing.score_texts(docs, mixing.train(training, words), words, folder)
+    return scores.withColumn("held_out", _fold() == 1)
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document, learnt from four fifths of the labels."""
+    docs = _documents(spark, sf_dir)
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(_fold() != 0)
+    field = quality.fit_quality(docs, labels)
+    scored = docs.select("doc_id", (_fold() == 0).alias("held_out"), quality.quality_score(field)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.GOOD).cast("int"))
+
+
+def _spans_text(spans: Column, kinds: tuple[str, ...]) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    names = F.array(*map(F.lit, kinds))
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["rank"]), s["start"], s["end"])), ",")
+
+
+def _counts(spans: Column, kinds: tuple[str, ...]) -> list[Column]:
+    return [F.size(F.filter(spans, lambda s: s["rank"] == rank)).cast("long").alias(f"n_{kind}") for rank, kind in enumerate(kinds)]
+
+
+def personal_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: counts and positions."""
+    docs = _documents(spark, sf_dir)
+    found = docs.select("doc_id", personal.span_finder(personal.fit_personal(docs))("text").alias("found"))
+    return found.select(
+        "doc_id",
+        *_counts(F.col("found.fixed"), personal.KINDS[:4]),
+        F.sha2(_spans_text(F.col("found.fixed"), personal.KINDS), 256).alias("base_sha256"),
+        _spans_text(F.col("found.spans"), personal.KINDS).alias("spans"),
+    )
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -67,7 +112,7 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = secrets.find_secrets(_documents(spark, sf_dir))
     return found.select(
         "doc_id",
-        *(_count(F.col("fixed"), k) for k in secrets.KINDS[:3]),
-        F.sha2(secrets.spans_text(F.col("fixed")), 256).alias("base_sha256"),
-        secrets.spans_text(F.col("spans")).alias("spans"),
+        *_counts(F.col("fixed"), secrets.KINDS[:3]),
+        F.sha2(_spans_text(F.col("fixed"), secrets.KINDS), 256).alias("base_sha256"),
+        _spans_text(F.col("spans"), secrets.KINDS).alias("spans"),
     )

@@ -66,12 +66,6 @@ def fixed_spans(text: Column) -> Column:
     return F.array_sort(F.concat(assigned, pattern_spans(text, "access", ACCESS), pattern_spans(text, "hex", HEX)))
 
 
-def spans_text(spans: Column) -> Column:
-    """Spans as kind:start:end, joined by commas."""
-    kinds = F.array(*map(F.lit, KINDS))
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["rank"]), s["start"], s["end"])), ",")
-
-
 def _tail(z: Column) -> Column:
     """Probability that a standard normal value exceeds z >= 0 (Abramowitz and Stegun 26.2.17)."""
     t = 1 / (1 + 0.2316419 * z)
