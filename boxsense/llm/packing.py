@@ -20,19 +20,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from boxsense.llm.bpe import WHITE, text_groups
+from boxsense.llm.bpe import WHITE, BytePairEncoder, text_groups
 
 WINDOW = 4096
 END_TOKEN = 2
 BLOCK_TOKENS = 1_500_000
 QUERY_TERMS = 24
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 600_000
+BEYOND_LATIN = "\u0180"
 K1, B = 1.2, 0.75
 
+# Words of tokenizers that drop white space and lower the case.
+LATIN_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+
 
 class ChunkTokenizer:
     """A tokenizer that drops white space, with the ids of runs of other characters kept for reuse."""
@@ -43,6 +48,7 @@ class ChunkTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.merges = BytePairEncoder(path)
         self.chunks = re.compile(f"[^{WHITE}]+")
         self.known: dict[str, bytes] = {}
 
@@ -51,12 +57,26 @@ class ChunkTokenizer:
         used = set().union(*chunks)
         if len(self.known) > CACHED_CHUNKS:
             self.known = {c: self.known[c] for c in used if c in self.known}
-        new = list(used.difference(self.known))
-        for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        new = used.difference(self.known)
+        latin = [c for c in new if max(c) < BEYOND_LATIN and "<|" not in c]
+        self._learn_latin(latin)
+        others = list(new.difference(latin))
+        for chunk, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self.known[chunk] = np.array(found.ids, "<u4").tobytes()
         ids = self.known.__getitem__
         return [np.frombuffer(b"".join(map(ids, text)), "<u4") for text in chunks]
 
+    def _learn_latin(self, chunks: list[str]) -> None:
+        """Latin letters need no normal form but lower case, and their new words merge side by side."""
+        plain = [c for c in chunks if c.isalpha()]
+        mixed = [c for c in chunks if not c.isalpha()]
+        split = [LATIN_SPLIT.findall(c.lower()) for c in mixed]
+        lower = [c.lower() for c in plain]
+        words = list(set(lower).union(*split))
+        ids = dict(zip(words, self.merges.merge_words([w.encode() for w in words]))).__getitem__
+        self.known.update(zip(plain, map(ids, lower)))
+        self.known.update([(c, b"".join(map(ids, group))) for c, group in zip(mixed, split)])
+
 
 @functools.lru_cache(maxsize=1)
 def chunk_tokenizer(path: str) -> ChunkTokenizer:
