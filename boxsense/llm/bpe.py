@@ -28,8 +28,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SHORT_WORD = 64
-CACHED_CHUNKS = 400_000
-GROUP_CHARS = 2_000_000
+CACHED_CHUNKS = 150_000
+GROUP_CHARS = 1_000_000
 
 # Unicode white space, as the tokenizers' split patterns understand \s.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -58,7 +58,9 @@ class BytePairEncoder:
             spec = json.load(file)
         vocab = spec["model"]["vocab"]
         letters = byte_letters()
+        ending = spec["model"].get("end_of_word_suffix") or ""
         self.letter_ids = np.array([vocab[c] for c in letters])
+        self.last_ids = np.array([vocab[c + ending] for c in letters])
         merges = [(vocab[a], vocab[b], vocab[a + b]) for a, b in spec["model"]["merges"]]
         left, right, merged = np.array(merges).T
         keys, ranks = np.unique(left << 20 | right, return_index=True)
@@ -94,7 +96,9 @@ class BytePairEncoder:
         width = int(sizes.max())
         at = np.arange(width)
         parts = np.full((len(rows), width + 1), NO_PART)
-        parts[:, :-1][at < sizes[:, None]] = self.letter_ids[np.frombuffer(b"".join([words[r] for r in rows]), np.uint8)]
+        letters = np.frombuffer(b"".join([words[r] for r in rows]), np.uint8)
+        parts[:, :-1][at < sizes[:, None]] = self.letter_ids[letters]
+        parts[np.arange(len(rows)), sizes - 1] = self.last_ids[letters[np.cumsum(sizes) - 1]]
         ranks = self._rank(parts[:, :-1], parts[:, 1:])
         while len(rows):
             lowest = ranks.argmin(1)
@@ -125,7 +129,7 @@ class BytePairEncoder:
             ranks[inner, before] = self._rank(parts[inner, before], parts[inner, before + 1])
 
     def _merge_long(self, word: bytes) -> bytes:
-        parts = self.letter_ids[np.frombuffer(word, np.uint8)].tolist()
+        parts = [*self.letter_ids[np.frombuffer(word[:-1], np.uint8)].tolist(), int(self.last_ids[word[-1]])]
         end = len(parts)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
         heap: list[tuple[int, int, int, int]] = []
@@ -185,7 +189,8 @@ def text_groups(texts: pa.Array, most: int = GROUP_CHARS) -> Iterator[list[str]]
         if size >= most:
             yield group
             group, size = [], 0
-    yield group
+    if group:
+        yield group
 
 
 @functools.lru_cache(maxsize=2)
@@ -201,7 +206,8 @@ def token_encoder(path: str) -> Callable[[Column | str], Column]:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = encoder(path)
         for texts in batches:
-            yield pa.array([ids for group in text_groups(texts) for ids in bpe.encode(group)], pa.binary())
+            for group in text_groups(texts):
+                yield pa.array(bpe.encode(group), pa.binary())
 
     return encode
 
