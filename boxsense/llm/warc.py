@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 128 << 20
+FRAMES_A_TASK = 32
 LEAST_REVISIT = 100
 
 # Constants of the seekable format: the skippable frame's magic number and the footer's.
@@ -179,6 +180,7 @@ def write_bundles(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
 def read_bundles(index: DataFrame) -> DataFrame:
     """All records of the bundles that an index lists, a frame at a time."""
     frames = index.select("bundle", "frame").distinct()
+    frames = frames.repartition(frames.count() // FRAMES_A_TASK + 1, "bundle", F.floor(F.col("frame") / FRAMES_A_TASK))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
