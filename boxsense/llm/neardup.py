@@ -27,17 +27,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 WORDS = 5
 SIMILAR = 75
 KEY_BITS = 48
 # Shingles that this share of a sample of documents holds make poor keys.
-SAMPLE = 20_000
-COMMON = 20
+SAMPLE = 5_000
+COMMON = 8
 MOST_COMMON = 200_000
+MEMBERS_A_TASK = 2_000
+# Rows of three longs that may go to every task, 24 MB at most; beyond it both sides are shuffled.
+MOST_SENT = 1_000_000
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -86,16 +88,6 @@ def sketch_keys(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
     return np.concatenate(out)
 
 
-def _sets(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """id and shingles, as packed 64-bit integers, of each row."""
-
-    @F.arrow_udf("binary")
-    def pack(texts: pa.Array) -> pa.Array:
-        return pa.array([shingles((t.as_py() or "").encode()).tobytes() for t in texts], pa.binary())
-
-    return df.select(F.col(id_col).alias("id"), pack(text_col).alias("shingles"))
-
-
 def common_shingles(df: DataFrame, id_col: str, text_col: str) -> np.ndarray:
     """Shingles that many documents of a sample hold. They only steer which keys are used, never which links are found."""
 
@@ -133,16 +125,6 @@ def _keyed(df: DataFrame, id_col: str, text_col: str, common: np.ndarray) -> Dat
     return df.select(id_col, text_col).mapInArrow(read, "id long, n long, whole long, keys array<long>")
 
 
-@F.arrow_udf(BooleanType())
-def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
-    out = []
-    for x, y in zip(a, b):
-        x, y = (np.frombuffer(s.as_py(), np.uint64) for s in (x, y))
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        out.append(100 * both >= SIMILAR * (len(x) + len(y) - both))
-    return pa.array(out, pa.bool_())
-
-
 class _Tables:
     """Tables of one run, each written once and read again."""
 
@@ -175,11 +157,35 @@ def components(links: DataFrame, tables: _Tables) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, df: DataFrame, id_col: str, text_col: str, tables: _Tables) -> DataFrame:
-    """Those pairs whose sets are similar enough."""
-    used = pairs.select(F.explode(F.array("a", "b")).alias(id_col)).distinct()
-    sets = tables.keep(_sets(df.join(used, id_col, "left_semi"), id_col, text_col))
-    side = lambda c: sets.toDF(c, f"{c}_shingles")
-    return tables.keep(pairs.join(side("a"), "a").join(side("b"), "b").where(_similar("a_shingles", "b_shingles")).select("a", "b"))
+    """Those pairs (a, b) whose sets are similar enough.
+
+    The texts that are compared with the same one stream past it; a long row of them is split among tasks.
+    """
+    share = F.floor(F.count("*").over(Window.partitionBy("a")) / MEMBERS_A_TASK) + 1
+    members = pairs.withColumn("part", F.pmod(F.xxhash64("b"), share))
+    needs = members.select("a", "part", F.col("b").alias(id_col)).unionByName(members.select("a", "part", F.col("a").alias(id_col)).distinct())
+    needs = tables.keep(needs)
+    if needs.count() <= MOST_SENT:
+        needs = F.broadcast(needs)
+    texts = df.join(needs, id_col).select("a", "part", F.col(id_col).alias("b"), F.col(text_col).alias("text"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        center, own = None, np.zeros(0, np.uint64)
+        for batch in batches:
+            found = []
+            for a, _, b, text in zip(*(batch.column(i) for i in range(4))):
+                a, b, other = a.as_py(), b.as_py(), shingles((text.as_py() or "").encode())
+                if a == b:
+                    center, own = a, other
+                elif a == center:
+                    both = len(np.intersect1d(own, other, assume_unique=True))
+                    if 100 * both >= SIMILAR * (len(own) + len(other) - both):
+                        found.append((a, b))
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+    # The text that others are compared with comes first.
+    along = texts.repartition("a", "part").sortWithinPartitions("a", "part", F.col("a") != F.col("b"))
+    return tables.keep(along.mapInArrow(compare, "a long, b long"))
 
 
 def group_near_duplicates(df: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -188,17 +194,18 @@ def group_near_duplicates(df: DataFrame, folder: str, id_col: str = "doc_id", te
     rows = tables.keep(_keyed(df, id_col, text_col, common_shingles(df, id_col, text_col)))
     sets = rows.where("n > 0").groupBy("whole", "n").agg(F.min("id").alias("node"))
     nodes = tables.keep(rows.select("id", "n", "whole").join(sets, ["whole", "n"], "left").select("id", "n", F.coalesce("node", "id").alias("node")))
-    first = nodes.where("id = node").select("id")
-    keyed = rows.select("id", "keys").join(first, "id", "left_semi").select("id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("sets")).where("first < last")
-    shared = tables.keep(shared)
-    larger = tables.keep(keyed.join(shared.where("sets > 2").select("key", "first"), "key"))
-    pairs = shared.select(F.col("first").alias("a"), F.col("last").alias("b")).unionByName(larger.where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b")))
+    keyed = rows.select("id", F.explode("keys").alias("key"))
+    group = Window.partitionBy("key")
+    shared = keyed.withColumns({"first": F.min("id").over(group), "last": F.max("id").over(group)}).where("first < last").select("key", "id")
+    # Equal sets have equal keys; from here on their smallest id stands for them.
+    shared = shared.join(nodes.select("id", "node"), "id").select("key", F.col("node").alias("id")).distinct()
+    shared = tables.keep(shared.withColumn("first", F.min("id").over(group)))
+    pairs = shared.where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b"))
     links = _verified(tables.keep(pairs.distinct()), df, id_col, text_col, tables)
     found = components(links, tables)
 
     # Keys whose sets aren't all in one component yet: compare across components.
-    named = larger.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    named = shared.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_keys = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     rest = tables.keep(named.join(open_keys, "key", "left_semi").where("id != first"))
     left, right = (rest.select("key", F.col("id").alias(c), F.col("component").alias(f"{c}_in")) for c in "ab")
