@@ -14,12 +14,10 @@ import datetime as dt
 import os
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.timecols import MICROS_PER_DAY
 from ..model import ACTIVITY_COLUMNS, ALERT_COLUMNS, DAILY_RULE_ORDER, EVENT_COLUMNS, HOURLY_RULE_ORDER, RunDates
 from ..operators import digest, history, parse, rules
 from ..sources import store
@@ -44,9 +42,7 @@ def history_append(
     return store.read_history(spark, path)
 
 
-LEDGER_SCHEMA = T.StructType(
-    [T.StructField("batch", T.LongType()), T.StructField("fetch_id", T.LongType())]
-)
+LEDGER_SCHEMA = T.StructType([T.StructField("fetch_id", T.LongType())])
 
 
 def history_refresh(
@@ -55,35 +51,22 @@ def history_refresh(
     fetches: DataFrame,
     path: str,
     ledger_path: str | None = None,
-    batch_days: int = 7,
 ) -> DataFrame:
-    """Apply every fetch to the persisted history in replay order; resumable.
-
-    Fetches are grouped into batches of consecutive request days (fetches missing
-    from `fetches` form the last batch). Within a batch the replay order still
-    decides which fetch delivers a timestamp first, so the result equals applying
-    the fetches one by one. After a batch's rows are committed its fetch ids are
-    recorded in the ledger; a restart skips recorded batches, and a batch that
-    was written but not yet recorded adds nothing the second time.
+    """Apply every fetch that the persisted history lacks, in replay order; resumable.
+
+    The ledger names the fetches applied so far, so a later fetch is found whatever
+    day it was made on. All new fetches are merged in one pass, which equals
+    applying them one by one, and appended at once; then their ids are recorded. A
+    run that stopped in between appends nothing the second time.
     """
     ledger_path = ledger_path or path.rstrip("/") + "_applied_fetches"
-    ordered = history.replay_order(activity, fetches)
-    day = F.floor(F.unix_micros(F.col("_replay.requested_at")) / F.lit(MICROS_PER_DAY * batch_days)).cast("long")
-    batched = ordered.withColumn("_batch", F.when(F.col("_replay.unlisted"), F.lit(2**62)).otherwise(day))
-    batches = sorted(r["_batch"] for r in batched.select("_batch").distinct().collect())
-    try:
-        done = {r["batch"] for r in spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).select("batch").distinct().collect()}
-    except AnalysisException:
-        done = set()
-    for b in batches:
-        if b in done:
-            continue
-        rows = batched.filter(F.col("_batch") == b)
-        merged = history.history_merge_all(rows.select(*ACTIVITY_COLUMNS), fetches)
-        store.append_history(spark, merged, path)
-        rows.select(F.lit(b).cast("long").alias("batch"), "fetch_id").distinct().write.mode("append").parquet(
-            ledger_path
-        )
+    applied = store.read_or_empty(spark, ledger_path, LEDGER_SCHEMA).distinct()
+    new = activity.join(applied, "fetch_id", "left_anti").select(*ACTIVITY_COLUMNS)
+    ids = new.select("fetch_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    if not ids.isEmpty():
+        store.append_history(spark, history.history_merge_all(new, fetches), path)
+        ids.write.mode("append").parquet(ledger_path)
+    ids.unpersist()
     return store.read_history(spark, path)
 
 

@@ -112,7 +112,17 @@ def write_alerts(
 ) -> None:
     """Upsert a run's alerts: each (date, suite) of the run is replaced as a whole."""
     rows = alerts.withColumn("suite", F.lit(suite)).unionByName(run_markers(spark, first, last, suite))
-    replace_partitions(rows.repartition("date", "suite"), path, ["date", "suite"])
+    replace_partitions(rows.hint("rebalance", "date", "suite"), path, ["date", "suite"])
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table by its declared schema; an empty one when nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 ALERT_STORE_SCHEMA = T.StructType(
@@ -151,7 +161,7 @@ def write_outbox(
         "suite",
     )
     rows = digests.withColumn("suite", F.lit(suite)).select(*[f.name for f in OUTBOX_SCHEMA.fields])
-    replace_partitions(rows.unionByName(markers).repartition("date", "suite"), path, ["date", "suite"])
+    replace_partitions(rows.unionByName(markers).hint("rebalance", "date", "suite"), path, ["date", "suite"])
 
 
 def read_outbox(spark: SparkSession, path: str) -> DataFrame:

@@ -53,6 +53,19 @@ def test_history_refresh_resumes_after_a_stop(spark, sf0001):
     assert _bag(rerun, ACTIVITY_COLUMNS) == expected
 
 
+def test_history_refresh_finds_later_fetches_of_the_same_days(spark, sf0001):
+    t = Tables(spark, sf0001)
+    expected = _bag(history.history_merge_all(t.activity_log, t.fetches), ACTIVITY_COLUMNS)
+    path = os.path.join(_scratch(), "history")
+    # Cut in the middle of a week, between two fetches.
+    times = [r[0] for r in t.fetches.select("requested_at").orderBy("requested_at").collect()]
+    early = t.fetches.filter(F.col("requested_at") <= F.lit(times[len(times) // 2]))
+    part = jobs.history_refresh(spark, t.activity_log.join(early, "fetch_id", "left_semi"), t.fetches, path)
+    assert part.count() < len(expected)
+    for _ in range(2):
+        assert _bag(jobs.history_refresh(spark, t.activity_log, t.fetches, path), ACTIVITY_COLUMNS) == expected
+
+
 def test_ingest_splits_history_and_reruns_cleanly(spark, sf0001):
     t = Tables(spark, sf0001)
     out = _scratch()
