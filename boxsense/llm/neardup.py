@@ -156,11 +156,14 @@ def components(links: DataFrame, tables: _Tables) -> DataFrame:
         state = now
 
 
-def _verified(pairs: DataFrame, df: DataFrame, id_col: str, text_col: str, tables: _Tables) -> DataFrame:
+def _verified(pairs: DataFrame, nodes: DataFrame, df: DataFrame, id_col: str, text_col: str, tables: _Tables) -> DataFrame:
     """Those pairs (a, b) whose sets are similar enough.
 
     The texts that are compared with the same one stream past it; a long row of them is split among tasks.
     """
+    size = lambda c: nodes.select(F.col("id").alias(c), F.col("n").alias(f"{c}_n"))
+    pairs = pairs.join(size("a"), "a").join(size("b"), "b")
+    pairs = pairs.where(100 * F.least("a_n", "b_n") >= SIMILAR * F.greatest("a_n", "b_n")).select("a", "b")
     share = F.floor(F.count("*").over(Window.partitionBy("a")) / MEMBERS_A_TASK) + 1
     members = pairs.withColumn("part", F.pmod(F.xxhash64("b"), share))
     needs = members.select("a", "part", F.col("b").alias(id_col)).unionByName(members.select("a", "part", F.col("a").alias(id_col)).distinct())
@@ -201,7 +204,7 @@ def group_near_duplicates(df: DataFrame, folder: str, id_col: str = "doc_id", te
     shared = shared.join(nodes.select("id", "node"), "id").select("key", F.col("node").alias("id")).distinct()
     shared = tables.keep(shared.withColumn("first", F.min("id").over(group)))
     pairs = shared.where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b"))
-    links = _verified(tables.keep(pairs.distinct()), df, id_col, text_col, tables)
+    links = _verified(tables.keep(pairs.distinct()), nodes, df, id_col, text_col, tables)
     found = components(links, tables)
 
     # Keys whose sets aren't all in one component yet: compare across components.
@@ -210,7 +213,7 @@ def group_near_duplicates(df: DataFrame, folder: str, id_col: str = "doc_id", te
     rest = tables.keep(named.join(open_keys, "key", "left_semi").where("id != first"))
     left, right = (rest.select("key", F.col("id").alias(c), F.col("component").alias(f"{c}_in")) for c in "ab")
     across = left.join(right, "key").where("a < b and a_in != b_in").select("a", "b").distinct()
-    more = _verified(tables.keep(across), df, id_col, text_col, tables)
+    more = _verified(tables.keep(across), nodes, df, id_col, text_col, tables)
     found = components(links.unionByName(more), tables) if not more.isEmpty() else found
     return nodes.join(found.withColumnRenamed("id", "node"), "node", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "node").alias("component_id")
