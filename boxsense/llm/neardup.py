@@ -9,8 +9,9 @@ one of a known number of cells. These cells, the rarest first, are the keys of t
 join. Sketches have as many cells as the largest set of their size band has shingles;
 a set near the top of its band also has keys of the next band.
 
-Every set that shares a key with others is compared with the first of them, and the
-shingles themselves decide. Where a key's sets still belong to several components
+Every set that shares a key with others is compared with the first of them. A second
+sketch, of single parity bits, goes first: sets whose bits differ in more places than similar
+sets can are out. For the rest the shingles themselves decide. Where a key's sets still belong to several components
 after that, all pairs across components are compared, so no link is lost. Equal sets
 count as one throughout.
 
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORDS = 5
@@ -88,6 +89,27 @@ def sketch_keys(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
     return np.concatenate(out)
 
 
+def parity_bits(hashes: np.ndarray) -> np.ndarray:
+    """For each of two to four times as many cells as the set has shingles, whether an odd number fell into it; 64 cells a long."""
+    cells = 1 << max(len(hashes).bit_length() + 1, 6)
+    odd = np.bincount((hashes & np.uint64(cells - 1)).astype(np.int64), minlength=cells).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64)
+
+
+def bits_apart(a: Column, b: Column) -> Column:
+    """In how many cells two sets' parity bits differ, at most the number of shingles that only one of them has.
+
+    The larger row of bits is folded to the size of the other, which may be half as long.
+    """
+
+    def fold(x: Column, other: Column) -> Column:
+        half = F.size(other)
+        return F.when(F.size(x) > half, F.zip_with(F.slice(x, 1, half), F.slice(x, half + 1, half), lambda p, q: p.bitwiseXOR(q))).otherwise(x)
+
+    differing = F.zip_with(fold(a, b), fold(b, a), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    return F.aggregate(differing, F.lit(0), lambda total, x: total + F.coalesce(x, F.lit(0)))
+
+
 def common_shingles(df: DataFrame, id_col: str, text_col: str) -> np.ndarray:
     """Shingles that many documents of a sample hold. They only steer which keys are used, never which links are found."""
 
@@ -104,25 +126,28 @@ def common_shingles(df: DataFrame, id_col: str, text_col: str) -> np.ndarray:
 
 
 def _keyed(df: DataFrame, id_col: str, text_col: str, common: np.ndarray) -> DataFrame:
-    """id, size of the set, a hash of the whole set, and the keys."""
+    """id, size of the set, a hash of the whole set, its parity bits and the keys."""
     shared = df.sparkSession.sparkContext.broadcast(common)
 
+    def lists(rows: list[np.ndarray]) -> pa.ListArray:
+        ends = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *rows])))
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles((t.as_py() or "").encode()) for t in batch.column(1)]
-            keys = [sketch_keys(s, shared.value) for s in sets]
-            ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).cast(pa.int64()),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) >> 1 for s in sets], pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *keys]))),
+                    lists([parity_bits(s) for s in sets]),
+                    lists([sketch_keys(s, shared.value) for s in sets]),
                 ],
-                names=["id", "n", "whole", "keys"],
+                names=["id", "n", "whole", "bits", "keys"],
             )
 
-    return df.select(id_col, text_col).mapInArrow(read, "id long, n long, whole long, keys array<long>")
+    return df.select(id_col, text_col).mapInArrow(read, "id long, n long, whole long, bits array<long>, keys array<long>")
 
 
 class _Tables:
@@ -156,14 +181,15 @@ def components(links: DataFrame, tables: _Tables) -> DataFrame:
         state = now
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, df: DataFrame, id_col: str, text_col: str, tables: _Tables) -> DataFrame:
+def _verified(pairs: DataFrame, rows: DataFrame, df: DataFrame, id_col: str, text_col: str, tables: _Tables) -> DataFrame:
     """Those pairs (a, b) whose sets are similar enough.
 
     The texts that are compared with the same one stream past it; a long row of them is split among tasks.
     """
-    size = lambda c: nodes.select(F.col("id").alias(c), F.col("n").alias(f"{c}_n"))
-    pairs = pairs.join(size("a"), "a").join(size("b"), "b")
-    pairs = pairs.where(100 * F.least("a_n", "b_n") >= SIMILAR * F.greatest("a_n", "b_n")).select("a", "b")
+    sketch = lambda c: rows.select(F.col("id").alias(c), F.col("n").alias(f"{c}_n"), F.col("bits").alias(f"{c}_bits"))
+    pairs = pairs.join(sketch("a"), "a").join(sketch("b"), "b")
+    pairs = pairs.where(100 * F.least("a_n", "b_n") >= SIMILAR * F.greatest("a_n", "b_n"))
+    pairs = pairs.where((100 + SIMILAR) * bits_apart(F.col("a_bits"), F.col("b_bits")) <= (100 - SIMILAR) * (F.col("a_n") + F.col("b_n"))).select("a", "b")
     share = F.floor(F.count("*").over(Window.partitionBy("a")) / MEMBERS_A_TASK) + 1
     members = pairs.withColumn("part", F.pmod(F.xxhash64("b"), share))
     needs = members.select("a", "part", F.col("b").alias(id_col)).unionByName(members.select("a", "part", F.col("a").alias(id_col)).distinct())
@@ -204,7 +230,7 @@ def group_near_duplicates(df: DataFrame, folder: str, id_col: str = "doc_id", te
     shared = shared.join(nodes.select("id", "node"), "id").select("key", F.col("node").alias("id")).distinct()
     shared = tables.keep(shared.withColumn("first", F.min("id").over(group)))
     pairs = shared.where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b"))
-    links = _verified(tables.keep(pairs.distinct()), nodes, df, id_col, text_col, tables)
+    links = _verified(tables.keep(pairs.distinct()), rows, df, id_col, text_col, tables)
     found = components(links, tables)
 
     # Keys whose sets aren't all in one component yet: compare across components.
@@ -213,7 +239,7 @@ def group_near_duplicates(df: DataFrame, folder: str, id_col: str = "doc_id", te
     rest = tables.keep(named.join(open_keys, "key", "left_semi").where("id != first"))
     left, right = (rest.select("key", F.col("id").alias(c), F.col("component").alias(f"{c}_in")) for c in "ab")
     across = left.join(right, "key").where("a < b and a_in != b_in").select("a", "b").distinct()
-    more = _verified(tables.keep(across), nodes, df, id_col, text_col, tables)
+    more = _verified(tables.keep(across), rows, df, id_col, text_col, tables)
     found = components(links.unionByName(more), tables) if not more.isEmpty() else found
     return nodes.join(found.withColumnRenamed("id", "node"), "node", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "node").alias("component_id")
