@@ -34,9 +34,9 @@ from pyspark.sql import functions as F
 WORDS = 5
 SIMILAR = 75
 KEY_BITS = 48
-# Shingles that this share of a sample of documents holds make poor keys.
-SAMPLE = 5_000
-COMMON = 8
+# Shingles that so many documents of every sixteenth hold make poor keys, however many documents there are.
+EVERY = 16
+COMMON = 4
 MOST_COMMON = 200_000
 MEMBERS_A_TASK = 2_000
 # Rows of three longs that may go to every task, 24 MB at most; beyond it both sides are shuffled.
@@ -119,8 +119,7 @@ def common_shingles(df: DataFrame, id_col: str, text_col: str) -> np.ndarray:
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["shingle"])
 
-    every = max(df.count() // SAMPLE, 1)
-    rows = df.where(F.pmod(F.xxhash64(id_col), F.lit(every)) == 0).select(text_col).mapInArrow(spread, "shingle long")
+    rows = df.where(F.pmod(F.xxhash64(id_col), F.lit(EVERY)) == 0).select(text_col).mapInArrow(spread, "shingle long")
     held = rows.groupBy("shingle").count().where(F.col("count") >= COMMON).orderBy(F.desc("count"), "shingle").limit(MOST_COMMON)
     return np.sort(held.select("shingle").toArrow().column(0).to_numpy().view(np.uint64))
 
