@@ -62,14 +62,17 @@ def shingles(text: bytes) -> np.ndarray:
     return np.unique(_scramble(mixed))
 
 
-def sketch_keys(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """Keys on which this set agrees with every set that is similar enough."""
+def sketch_keys(hashes: np.ndarray, common: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """Keys on which this set agrees with every set that is similar enough, made of its least common shingles."""
     n = len(hashes)
     if not n:
         return np.zeros(0, np.int64)
     band = n.bit_length()
     largest = n * 100 // SIMILAR
-    usual = np.isin(hashes, common, assume_unique=True) if len(common) else np.zeros(n, bool)
+    level = np.zeros(n, np.int64)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
+        level = np.where(common[at] == hashes, levels[at], 0)
     out = []
     for cells_log in (band, band + 1) if largest >= 1 << band else (band,):
         # Sets a and b differ in at most (a + b) (1 - s) / (1 + s) shingles.
@@ -84,7 +87,7 @@ def sketch_keys(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
             empty = np.setdiff1d(np.arange(1 << cells_log), cell[first])
             out += [tokens, -1 - (empty << 6 | cells_log)]
         else:
-            rank = tokens | np.logical_and.reduceat(usual, first).astype(np.int64) << KEY_BITS
+            rank = tokens | np.minimum.reduceat(level, first) << KEY_BITS
             out.append(np.partition(rank, differ)[: differ + 1] & ((1 << KEY_BITS) - 1))
     return np.concatenate(out)
 
@@ -110,8 +113,11 @@ def bits_apart(a: Column, b: Column) -> Column:
     return F.aggregate(differing, F.lit(0), lambda total, x: total + F.coalesce(x, F.lit(0)))
 
 
-def common_shingles(df: DataFrame, id_col: str, text_col: str) -> np.ndarray:
-    """Shingles that many documents of a sample hold. They only steer which keys are used, never which links are found."""
+def common_shingles(df: DataFrame, id_col: str, text_col: str) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that many documents of a sample hold, and how often each is held, as a power of two.
+
+    They only steer which keys are used, never which links are found.
+    """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,10 +127,13 @@ def common_shingles(df: DataFrame, id_col: str, text_col: str) -> np.ndarray:
 
     rows = df.where(F.pmod(F.xxhash64(id_col), F.lit(EVERY)) == 0).select(text_col).mapInArrow(spread, "shingle long")
     held = rows.groupBy("shingle").count().where(F.col("count") >= COMMON).orderBy(F.desc("count"), "shingle").limit(MOST_COMMON)
-    return np.sort(held.select("shingle").toArrow().column(0).to_numpy().view(np.uint64))
+    found = held.select("shingle", F.floor(F.log2("count")).alias("level")).toArrow()
+    common, levels = (found.column(i).to_numpy() for i in (0, 1))
+    order = np.argsort(common.view(np.uint64))
+    return common.view(np.uint64)[order], levels[order].astype(np.int64)
 
 
-def _keyed(df: DataFrame, id_col: str, text_col: str, common: np.ndarray) -> DataFrame:
+def _keyed(df: DataFrame, id_col: str, text_col: str, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """id, size of the set, a hash of the whole set, its parity bits and the keys."""
     shared = df.sparkSession.sparkContext.broadcast(common)
 
@@ -141,7 +150,7 @@ def _keyed(df: DataFrame, id_col: str, text_col: str, common: np.ndarray) -> Dat
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) >> 1 for s in sets], pa.int64()),
                     lists([parity_bits(s) for s in sets]),
-                    lists([sketch_keys(s, shared.value) for s in sets]),
+                    lists([sketch_keys(s, *shared.value) for s in sets]),
                 ],
                 names=["id", "n", "whole", "bits", "keys"],
             )
@@ -180,6 +189,10 @@ def components(links: DataFrame, tables: _Tables) -> DataFrame:
         state = now
 
 
+def _near_in_size(a: str, b: str) -> Column:
+    return 100 * F.least(a, b) >= SIMILAR * F.greatest(a, b)
+
+
 def _verified(pairs: DataFrame, rows: DataFrame, df: DataFrame, id_col: str, text_col: str, tables: _Tables) -> DataFrame:
     """Those pairs (a, b) whose sets are similar enough.
 
@@ -187,7 +200,6 @@ def _verified(pairs: DataFrame, rows: DataFrame, df: DataFrame, id_col: str, tex
     """
     sketch = lambda c: rows.select(F.col("id").alias(c), F.col("n").alias(f"{c}_n"), F.col("bits").alias(f"{c}_bits"))
     pairs = pairs.join(sketch("a"), "a").join(sketch("b"), "b")
-    pairs = pairs.where(100 * F.least("a_n", "b_n") >= SIMILAR * F.greatest("a_n", "b_n"))
     pairs = pairs.where((100 + SIMILAR) * bits_apart(F.col("a_bits"), F.col("b_bits")) <= (100 - SIMILAR) * (F.col("a_n") + F.col("b_n"))).select("a", "b")
     share = F.floor(F.count("*").over(Window.partitionBy("a")) / MEMBERS_A_TASK) + 1
     members = pairs.withColumn("part", F.pmod(F.xxhash64("b"), share))
@@ -226,9 +238,10 @@ def group_near_duplicates(df: DataFrame, folder: str, id_col: str = "doc_id", te
     group = Window.partitionBy("key")
     shared = keyed.withColumns({"first": F.min("id").over(group), "last": F.max("id").over(group)}).where("first < last").select("key", "id")
     # Equal sets have equal keys; from here on their smallest id stands for them.
-    shared = shared.join(nodes.select("id", "node"), "id").select("key", F.col("node").alias("id")).distinct()
-    shared = tables.keep(shared.withColumn("first", F.min("id").over(group)))
-    pairs = shared.where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b"))
+    shared = shared.join(nodes, "id").select("key", F.col("node").alias("id"), "n").distinct()
+    first = F.min(F.struct("id", "n")).over(group)
+    shared = tables.keep(shared.withColumns({"first": first["id"], "first_n": first["n"]}))
+    pairs = shared.where("id > first").where(_near_in_size("n", "first_n")).select(F.col("first").alias("a"), F.col("id").alias("b"))
     links = _verified(tables.keep(pairs.distinct()), rows, df, id_col, text_col, tables)
     found = components(links, tables)
 
@@ -236,8 +249,8 @@ def group_near_duplicates(df: DataFrame, folder: str, id_col: str = "doc_id", te
     named = shared.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_keys = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     rest = tables.keep(named.join(open_keys, "key", "left_semi").where("id != first"))
-    left, right = (rest.select("key", F.col("id").alias(c), F.col("component").alias(f"{c}_in")) for c in "ab")
-    across = left.join(right, "key").where("a < b and a_in != b_in").select("a", "b").distinct()
+    left, right = (rest.select("key", F.col("id").alias(c), F.col("n").alias(f"{c}_n"), F.col("component").alias(f"{c}_in")) for c in "ab")
+    across = left.join(right, "key").where("a < b and a_in != b_in").where(_near_in_size("a_n", "b_n")).select("a", "b").distinct()
     more = _verified(tables.keep(across), rows, df, id_col, text_col, tables)
     found = components(links.unionByName(more), tables) if not more.isEmpty() else found
     return nodes.join(found.withColumnRenamed("id", "node"), "node", "left").select(
