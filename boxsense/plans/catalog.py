@@ -518,7 +518,9 @@ def tag_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 def visit_cat_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Untagged sessions labelled by a classifier learned from owners' tags."""
     fleet = Fleet(spark, tables_dir)
-    return estimates.visit_cat_classifier(fleet.tables.visit_tags, _session_history(fleet))
+    rolled = sessions.session_history(fleet.events(), fleet.cfg)
+    named = attribution.attribute_values(rolled, fleet.tables.cat_profiles, how="left")
+    return estimates.visit_cat_classifier(fleet.tables.visit_tags, named)
 
 
 def weight_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

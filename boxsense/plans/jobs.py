@@ -126,10 +126,10 @@ def alert_run(
     alerts = alerts.persist(StorageLevel.MEMORY_AND_DISK)
     alerts_path = os.path.join(out_dir, "alerts")
     outbox_path = os.path.join(out_dir, "outbox")
-    store.write_alerts(spark, alerts, alerts_path, dates.first, dates.last, suite)
+    store.write_alerts(alerts, alerts_path, dates.first, dates.last, suite)
     order = DAILY_RULE_ORDER if suite == "daily" else HOURLY_RULE_ORDER
     digests = digest.digest_outbox(alerts, households, inputs.cfg.digest_prefix, order)
-    store.write_outbox(spark, digests, outbox_path, dates.first, dates.last, suite)
+    store.write_outbox(digests, outbox_path, dates.first, dates.last, suite)
     alerts.unpersist()
     inputs.release()
     out = store.read_outbox(spark, outbox_path)
@@ -146,7 +146,7 @@ def alert_backfill(
     dates = inputs.dates
     inputs = dataclasses.replace(inputs, keep=True, _made={})
     alerts = rules.daily_alerts(inputs) if suite == "daily" else rules.hourly_alerts(inputs)
-    store.write_alerts(spark, alerts, path, dates.first, dates.last, suite)
+    store.write_alerts(alerts, path, dates.first, dates.last, suite)
     inputs.release()
     out = store.read_alerts(spark, path)
     return out.filter(
@@ -184,7 +184,7 @@ def digest_outbox_report(spark: SparkSession, tables_dir: str, as_of: dt.date =
     alerts = catalog.daily_alerts(spark, tables_dir, as_of)
     digests = digest.digest_outbox(alerts, t.households)
     path = os.path.join(fresh_run_dir(spark, "outbox"), "outbox")
-    store.write_outbox(spark, digests, path, as_of, as_of, "daily")
+    store.write_outbox(digests, path, as_of, as_of, "daily")
     return store.read_outbox(spark, path).filter(F.col("date") == F.lit(as_of)).select(*OUTBOX_COLUMNS)
 
 

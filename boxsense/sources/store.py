@@ -23,10 +23,6 @@ from ..operators.history import DEFAULT_MERGE_KEYS, new_rows
 
 HISTORY_SCHEMA = T.StructType(ACTIVITY_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
 
-# Rows of a partition that only record that a run wrote it. A rerun that finds
-# nothing still replaces its partition through them; readers drop them.
-MARKER_DETAILS = "(run marker)"
-
 
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
@@ -91,28 +87,37 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str])
     )
 
 
-def run_markers(spark: SparkSession, first: dt.date, last: dt.date, suite: str | None = None) -> DataFrame:
-    """One marker alert row per date of a run (and its suite)."""
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date"))
-    out = days.select(
-        F.lit(None).cast("long").alias("household_id"),
-        "date",
-        F.lit(None).cast("string").alias("cat_name"),
-        F.lit(None).cast("string").alias("rule_triggered"),
-        F.lit(MARKER_DETAILS).alias("details"),
-        F.lit(None).cast("timestamp").alias("evidence_ts"),
-    )
-    if suite is not None:
-        out = out.withColumn("suite", F.lit(suite))
-    return out
+def _files_by_date(spark: SparkSession, path: str, first: dt.date, last: dt.date, suite: str) -> set[tuple[dt.date, str]]:
+    """The stored files of a run's dates that hold rows; files, not rows, reach the driver."""
+    try:
+        stored = spark.read.schema("date date, suite string").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()
+    of_run = stored.filter((F.col("suite") == suite) & F.col("date").between(F.lit(first), F.lit(last)))
+    return {tuple(r) for r in of_run.select("date", "_metadata.file_path").distinct().collect()}
+
+
+def _replace_run(rows: DataFrame, path: str, first: dt.date, last: dt.date, suite: str) -> None:
+    """Replace a suite's rows of all dates of a run; dates without new rows are left empty."""
+    spark = rows.sparkSession
+    before = _files_by_date(spark, path, first, last, suite)
+    rows = rows.withColumn("suite", F.lit(suite))
+    replace_partitions(rows.hint("rebalance", "date", "suite"), path, ["date", "suite"])
+    if before:
+        # Files that outlived the write belong to dates that have no rows any more.
+        stale = {date for date, _ in before & _files_by_date(spark, path, first, last, suite)}
+        nothing = spark.createDataFrame([], T.StructType([f for f in rows.schema.fields if f.name not in ("date", "suite")]))
+        for date in sorted(stale):
+            nothing.write.mode("overwrite").parquet(f"{path}/date={date}/suite={suite}")
 
 
 def write_alerts(
-    spark: SparkSession, alerts: DataFrame, path: str, first: dt.date, last: dt.date, suite: str
+    alerts: DataFrame, path: str, first: dt.date, last: dt.date, suite: str
 ) -> None:
     """Upsert a run's alerts: each (date, suite) of the run is replaced as a whole."""
-    rows = alerts.withColumn("suite", F.lit(suite)).unionByName(run_markers(spark, first, last, suite))
-    replace_partitions(rows.hint("rebalance", "date", "suite"), path, ["date", "suite"])
+    _replace_run(alerts, path, first, last, suite)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -131,9 +136,7 @@ ALERT_STORE_SCHEMA = T.StructType(
 
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
-    """Stored alerts without run markers."""
-    df = spark.read.schema(ALERT_STORE_SCHEMA).parquet(path)
-    return df.filter(~(F.col("household_id").isNull() & (F.col("details") == MARKER_DETAILS)))
+    return read_or_empty(spark, path, ALERT_STORE_SCHEMA)
 
 
 OUTBOX_SCHEMA = T.StructType(
@@ -149,21 +152,11 @@ OUTBOX_SCHEMA = T.StructType(
 
 
 def write_outbox(
-    spark: SparkSession, digests: DataFrame, path: str, first: dt.date, last: dt.date, suite: str
+    digests: DataFrame, path: str, first: dt.date, last: dt.date, suite: str
 ) -> None:
     """Upsert digests: each (date, suite) of the run is replaced as a whole."""
-    markers = run_markers(spark, first, last, suite).select(
-        "household_id",
-        F.lit(None).cast("string").alias("recipient"),
-        F.lit(MARKER_DETAILS).alias("subject"),
-        F.lit(None).cast("string").alias("body"),
-        "date",
-        "suite",
-    )
-    rows = digests.withColumn("suite", F.lit(suite)).select(*[f.name for f in OUTBOX_SCHEMA.fields])
-    replace_partitions(rows.unionByName(markers).hint("rebalance", "date", "suite"), path, ["date", "suite"])
+    _replace_run(digests.select(*[f.name for f in OUTBOX_SCHEMA.fields if f.name != "suite"]), path, first, last, suite)
 
 
 def read_outbox(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.schema(OUTBOX_SCHEMA).parquet(path)
-    return df.filter(F.col("household_id").isNotNull())
+    return read_or_empty(spark, path, OUTBOX_SCHEMA)

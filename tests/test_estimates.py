@@ -118,6 +118,19 @@ def test_visit_classifier_beats_chance_on_held_out_tags(spark, sf001):
     assert accuracy > 0.5
 
 
+def test_visit_classifier_labels_every_untagged_session_of_tagging_households(spark, sf001):
+    fleet = catalog.Fleet(spark, sf001)
+    tags = fleet.tables.visit_tags
+    rolled = catalog.sessions.session_history(fleet.events(), fleet.cfg)
+    keys = ["household_id", "device_id", "start_time"]
+    tagged = tags.withColumnRenamed("visit_ts", "start_time").join(rolled, keys, "left_semi")
+    expected = rolled.join(tagged.select("household_id"), "household_id", "left_semi").join(tagged, keys, "left_anti")
+    labelled = catalog.visit_cat_classifier(spark, sf001)
+    assert labelled.filter("value is null").count() > 0
+    assert labelled.filter("predicted_cat is null or confidence is null").count() == 0
+    assert sorted(labelled.select(keys).collect()) == sorted(expected.select(keys).collect())
+
+
 def test_weight_forecast_follows_a_planted_trend(spark):
     rows = [fx.weight(fx.at(d, 8), round(14.0 - 0.1 * d, 2)) for d in range(1, 15)]
     visits = catalog.attribution.attribute_visits(

@@ -110,6 +110,19 @@ def test_backfill_rerun_with_fewer_alerts_replaces_the_date(spark, sf001):
     assert store.read_alerts(spark, path).count() == 0
 
 
+def test_outbox_holds_digests_only_and_a_quiet_rerun_clears_its_date(spark, sf001):
+    fleet = catalog.Fleet(spark, sf001)
+    out = _scratch()
+    dates = RunDates.single(catalog.REPORT_DATE)
+    sent = jobs.alert_run(spark, fleet.inputs(dates), fleet.tables.households, out, "daily").count()
+    files = spark.read.parquet(os.path.join(out, "outbox"))
+    assert sent > 0
+    assert files.count() == files.filter("household_id is not null and body is not null").count() == sent
+    quiet = catalog.rules.RuleInputs(fleet.events(), fleet.tables.cat_profiles.filter(F.lit(False)), dates, fleet.cfg)
+    assert jobs.alert_run(spark, quiet, fleet.tables.households, out, "daily").count() == 0
+    assert spark.read.schema(store.OUTBOX_SCHEMA).parquet(os.path.join(out, "outbox")).count() == 0
+
+
 def test_ingest_of_a_persisted_history_equals_ingest_from_fetches(spark, sf0001):
     t = Tables(spark, sf0001)
     root = _scratch()
