@@ -1,5 +1,10 @@
 """Packing documents into training sequences by lexical retrieval.
 
+Documents are first brought together by what they are about: the whole corpus is sorted by
+each document's ``TOPIC_TERMS`` most telling terms, the most common of these first, so
+documents that share them become neighbours wherever they stood. Ties are broken by a hash of the
+id, so a topic of any size is dealt to several tasks.
+
 Each task reads its documents in blocks of about ``BLOCK_TOKENS`` tokens. A block is
 one shard of a BM25 index: an inverted list for each token id, with the usual
 term-frequency and length weights. The first unused document seeds a window, its
@@ -15,6 +20,7 @@ pieces.
 from __future__ import annotations
 
 import functools
+import posixpath
 import re
 from collections.abc import Iterator
 
@@ -23,14 +29,16 @@ import pyarrow as pa
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boxsense.llm.bpe import WHITE, BytePairEncoder, text_groups
+from boxsense.sources.workspace import fresh_run_dir
 
 WINDOW = 4096
 END_TOKEN = 2
 BLOCK_TOKENS = 1_500_000
-QUERY_TERMS = 24
+TOPIC_TERMS = 4
 CACHED_CHUNKS = 600_000
 BEYOND_LATIN = "\u0180"
 K1, B = 1.2, 0.75
@@ -99,19 +107,19 @@ class LexicalIndex:
         norm = K1 * (1 - B + B * sizes / sizes.mean())
         tf = counts[order]
         self.weight = np.repeat(idf, df) * tf * (K1 + 1) / (tf + norm[self.doc])
-        self.terms, self.first, self.df, self.idf = distinct, first, df, idf
+        self.terms, self.first, self.df = distinct, first, df
         self.found = found
 
     def neighbours(self, seed: int) -> np.ndarray:
-        """Documents that share the seed's rarest terms, the best first."""
+        """Documents that share terms with the seed, the best first."""
         at = np.searchsorted(self.terms, self.found[seed][0])
         at = at[self.df[at] > 1]
-        at = at[np.argsort(-self.idf[at], kind="stable")[:QUERY_TERMS]]
         if not len(at):
             return at
         rows = np.concatenate([np.arange(f, f + n) for f, n in zip(self.first[at], self.df[at])])
-        docs, where = np.unique(self.doc[rows], return_inverse=True)
-        return docs[np.argsort(-np.bincount(where, self.weight[rows]), kind="stable")]
+        scores = np.bincount(self.doc[rows], self.weight[rows])
+        docs = np.flatnonzero(scores)
+        return docs[np.argsort(-scores[docs], kind="stable")]
 
 
 def pack_block(docs: list[np.ndarray]) -> list[tuple[int, int, int, int, int]]:
@@ -165,6 +173,68 @@ def _halved(pieces: list[tuple[int, int, int, int, int]], sequence: int, filled:
     return out
 
 
+def write_tokens(df: DataFrame, tokenizer: str, folder: str) -> DataFrame:
+    """The token ids of each document (id, text), written below ``folder``."""
+    schema = T.StructType([df.schema[0], T.StructField("tokens", T.BinaryType())])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, end = chunk_tokenizer(tokenizer), np.array([END_TOKEN], "<u4").tobytes()
+        for batch in batches:
+            at = 0
+            for texts in text_groups(batch.column(1)):
+                found = pa.array([ids.tobytes() + end for ids in tokens.encode(texts)], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(found)), found], names=schema.names)
+                at += len(found)
+
+    path = posixpath.join(folder, "tokens.parquet")
+    df.mapInArrow(encode, schema).write.parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path)
+
+
+def term_weights(tokens: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """For each token id the number of documents that have it, and its inverse document frequency; 0 for ids that no two documents share."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1, np.int64)
+        for batch in batches:
+            for data in batch.column(0):
+                terms = np.unique(np.frombuffer(data.as_py(), "<u4"))
+                if terms[-1] >= len(seen):
+                    seen = np.append(seen, np.zeros(terms[-1] + 1, np.int64))
+                seen[terms] += 1
+        used = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], names=["term", "n"])
+
+    rows = tokens.select("tokens").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    terms, n = (rows.column(c).to_numpy() for c in ("term", "n"))
+    df = np.zeros(int(terms.max(initial=0)) + 1, np.int64)
+    df[terms] = n
+    # Every document has the end token.
+    return df, np.where(df > 1, np.log(1 + (df.max() - df + 0.5) / (df + 0.5)), 0)
+
+
+def topic_key(tokens: np.ndarray, df: np.ndarray, idf: np.ndarray) -> bytes:
+    """A document's most telling terms, the most common first, as bytes that sort like them."""
+    terms, counts = np.unique(tokens, return_counts=True)
+    weight = idf[terms] * counts / (counts + K1)
+    top = terms[np.argsort(-weight, kind="stable")[:TOPIC_TERMS]]
+    top = top[(idf[top] > 0) & (top != END_TOKEN)]
+    return top[np.argsort(-df[top], kind="stable")].astype(">u4").tobytes()
+
+
+def by_topic(tokens: DataFrame) -> DataFrame:
+    """Documents in the order of their topics, over all tasks."""
+    shared = tokens.sparkSession.sparkContext.broadcast(term_weights(tokens))
+
+    @F.arrow_udf("binary")
+    def key(documents: pa.Array) -> pa.Array:
+        return pa.array([topic_key(np.frombuffer(d.as_py(), "<u4"), *shared.value) for d in documents], pa.binary())
+
+    order = ["__topic", "__tie"]
+    keyed = tokens.withColumns({"__topic": key("tokens"), "__tie": F.xxhash64(tokens.columns[0])})
+    return keyed.repartitionByRange(*order).sortWithinPartitions(*order).drop(*order)
+
+
 def pack(df: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each piece of a document: its place in the document and in a sequence, and its packed ids."""
     schema = T.StructType([
@@ -174,7 +244,6 @@ def pack(df: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str =
     ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = chunk_tokenizer(tokenizer)
         first = TaskContext.get().partitionId() << 36
         ids: list = []
         docs: list[np.ndarray] = []
@@ -194,15 +263,15 @@ def pack(df: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str =
             return out
 
         for batch in batches:
-            id_type, at = batch.column(0).type, 0
-            for texts in text_groups(batch.column(1)):
-                for found in tokens.encode(texts):
-                    docs.append(np.append(found, np.uint32(END_TOKEN)))
-                    ids.append(batch.column(0)[at].as_py())
-                    size, at = size + len(docs[-1]), at + 1
-                    if size >= BLOCK_TOKENS:
-                        yield packed()
+            id_type = batch.column(0).type
+            for key, data in zip(batch.column(0), batch.column(1)):
+                docs.append(np.frombuffer(data.as_py(), "<u4"))
+                ids.append(key.as_py())
+                size += len(docs[-1])
+                if size >= BLOCK_TOKENS:
+                    yield packed()
         if docs:
             yield packed()
 
-    return df.select(id_col, text_col).mapInArrow(run, schema)
+    tokens = write_tokens(df.select(id_col, text_col), tokenizer, fresh_run_dir(df.sparkSession, "packing"))
+    return by_topic(tokens).mapInArrow(run, schema)
