@@ -26,6 +26,7 @@ KINDS = ("assign", "access", "hex", "random")
 
 # Strings that may be encoded keys, and the alphabets of encodings, the narrowest first.
 TOKEN = r"[A-Za-z0-9+/_-]{20,}"
+PART = r"[A-Za-z0-9_-]{20,}"
 DIGITS = "0123456789"
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 ENCODINGS = {
@@ -36,6 +37,7 @@ ENCODINGS = {
     "base62": DIGITS + LETTERS.upper() + LETTERS,
     "base64": DIGITS + LETTERS.upper() + LETTERS + "+/",
     "base64url": DIGITS + LETTERS.upper() + LETTERS + "-_",
+    "any": DIGITS + LETTERS.upper() + LETTERS + "+/-_",
 }
 FALSE_DISMISSALS = 0.01
 
@@ -108,10 +110,18 @@ def randomness(tokens: DataFrame) -> DataFrame:
     return tokens.withColumn("p_random", F.least(3 * p, F.lit(1.0))).drop("codes", "letters", "even", "mean", "high", "runs", "usual", "serial")
 
 
+def split_paths(tokens: DataFrame, id_col: str) -> DataFrame:
+    """Strings that mix the signs of two encodings, like a key in a path, give way to their long parts between slashes and pluses, if there are any."""
+    found, start = F.col("found"), F.col("start")
+    parts = F.when(found.rlike("[+/]") & found.rlike("[_-]"), pattern_spans(found, "random", PART)).otherwise(F.array().cast(SPAN))
+    moved = F.transform(parts, lambda s: F.struct((s["start"] + start).alias("start"), s["rank"].alias("rank"), (s["end"] + start).alias("end"), s["found"].alias("found")))
+    return tokens.select(id_col, F.inline(F.when(F.size(parts) > 0, moved).otherwise(F.array(F.struct("start", "rank", "end", "found")))))
+
+
 def random_strings(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each string that passes for random: id, start, end, found, p_random."""
     text = whole_text(F.col(text_col))
-    tokens = df.select(id_col, F.inline(pattern_spans(text, "random", TOKEN))).drop("rank")
+    tokens = split_paths(df.select(id_col, F.inline(pattern_spans(text, "random", TOKEN))), id_col).drop("rank")
     # p-values count in steps of a tenth of a decade, so ranks need one small table of counts.
     step = F.least(F.floor(-10 * F.log10(F.greatest("p_random", F.lit(1e-40)))), F.lit(400))
     tested = randomness(tokens).withColumns({"band": F.floor(F.log2("n")), "step": step})
