@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxsense.llm import exact, mixing, neardup, packing, personal, quality, secrets, warc
+from boxsense.llm import exact, infill, mixing, neardup, packing, personal, phrases, quality, rules, secrets, warc
 from boxsense.llm.bpe import token_decoder, token_encoder
 from boxsense.sources.workspace import fresh_run_dir
 
@@ -116,3 +116,21 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(_spans_text(F.col("fixed"), secrets.KINDS), 256).alias("base_sha256"),
         _spans_text(F.col("spans"), secrets.KINDS).alias("spans"),
     )
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of each language whose words attract each other most."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    return phrases.collocations(phrases.count_phrases(docs, fresh_run_dir(spark, "phrases")))
+
+
+def infill_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's fill-in-middle text and of the text restored from it."""
+    return infill.fill_in_middle(_documents(spark, sf_dir), texts=False)
+
+
+def adaptive_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts of every document and whether the quality rules keep it."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang", "source")
+    judged = rules.apply_rules(docs, fresh_run_dir(spark, "quality-rules"))
+    return judged.select("doc_id", *rules.MEASURES, "base_failed", "kept")
