@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+import json
+import re
+from dataclasses import dataclass, fields
 
 from pyspark.sql import types as T
 
@@ -81,6 +83,17 @@ VISIT_TAG_SCHEMA = T.StructType(
     ]
 )
 
+DRAWER_RESET_SCHEMA = T.StructType(
+    [
+        T.StructField("reset_id", T.LongType()),
+        T.StructField("household_id", T.LongType()),
+        T.StructField("device_id", T.LongType()),
+        T.StructField("reset_at", T.TimestampType()),
+        T.StructField("capacity_cycles", T.IntegerType()),
+        T.StructField("source", T.StringType()),
+    ]
+)
+
 STATUS_LABEL_SCHEMA = T.StructType(
     [
         T.StructField("status", T.StringType()),
@@ -96,6 +109,7 @@ TABLE_SCHEMAS = {
     "households": HOUSEHOLD_SCHEMA,
     "devices": DEVICE_SCHEMA,
     "visit_tags": VISIT_TAG_SCHEMA,
+    "drawer_resets": DRAWER_RESET_SCHEMA,
     "status_labels": STATUS_LABEL_SCHEMA,
 }
 
@@ -185,17 +199,35 @@ class Settings:
     lookback_days: int = 6
     weight_drop_threshold: float = 0.5
     weight_stddev_multiplier: float = 2.0
-    spike_window_hours: int = 2
+    spike_window: str = "2 hours"
     spike_visit_threshold: int = 3
     usage_increase_threshold: float = 0.5
     duration_stddev_multiplier: float = 2.0
     cycle_delay_seconds: int = 480
     digest_prefix: str = "Pet"
 
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"[1-9][0-9]* (minutes?|hours?)", self.spike_window) or 86400 % self.spike_window_seconds:
+            raise ValueError(f"spike_window must be minutes or hours that divide a day, such as '30 minutes': {self.spike_window!r}")
+
     @property
-    def spike_window(self) -> str:
-        unit = "hour" if self.spike_window_hours == 1 else "hours"
-        return f"{self.spike_window_hours} {unit}"
+    def spike_window_seconds(self) -> int:
+        number, unit = self.spike_window.split()
+        return int(number) * (60 if unit.startswith("minute") else 3600)
+
+    @staticmethod
+    def from_file(path: str) -> "Settings":
+        """Settings from a JSON object; what it leaves out keeps its default."""
+        with open(path, encoding="utf-8") as file:
+            given = json.load(file)
+        known = {f.name: type(f.default) for f in fields(Settings)}
+        for name, value in given.items():
+            if name not in known:
+                raise ValueError(f"unknown setting {name!r} in {path}")
+            wanted = (int, float) if known[name] is float else known[name]
+            if isinstance(value, bool) or not isinstance(value, wanted):
+                raise ValueError(f"setting {name!r} in {path} must be of type {known[name].__name__}")
+        return Settings(**given)
 
 
 DEFAULT_SETTINGS = Settings()

@@ -18,7 +18,7 @@ from .joins import dimension_join
 DIGEST_KEYS = ["household_id", "date"]
 
 
-def _sorted_alerts(alerts: DataFrame, rule_order: Sequence[str]) -> DataFrame:
+def _sorted_alerts(alerts: DataFrame, rule_order: Sequence[str], keys: Sequence[str] = DIGEST_KEYS) -> DataFrame:
     order = F.array(*[F.lit(r) for r in rule_order])
     pos = F.array_position(order, F.col("rule_triggered"))
     item = F.struct(
@@ -29,7 +29,7 @@ def _sorted_alerts(alerts: DataFrame, rule_order: Sequence[str]) -> DataFrame:
         F.coalesce(F.col("details"), F.lit("")).alias("details"),
         F.coalesce(F.col("rule_triggered"), F.lit("")).alias("rule"),
     )
-    return alerts.groupBy(*DIGEST_KEYS).agg(F.array_sort(F.collect_list(item)).alias("_items"))
+    return alerts.groupBy(*keys).agg(F.array_sort(F.collect_list(item)).alias("_items"))
 
 
 def _body(items: Column) -> Column:
@@ -90,12 +90,13 @@ def digest_outbox(
     households: DataFrame,
     default_prefix: str = "Pet",
     rule_order: Sequence[str] = DAILY_RULE_ORDER,
+    keys: Sequence[str] = DIGEST_KEYS,
 ) -> DataFrame:
-    """One digest per household and date with alerts: recipient, subject and body."""
-    rows = _with_household(_sorted_alerts(alerts, rule_order), households)
+    """One digest per household and date (or other `keys`) with alerts: recipient, subject and body."""
+    rows = _with_household(_sorted_alerts(alerts, rule_order, keys), households)
     prefix = F.coalesce(F.col("digest_prefix"), F.lit(default_prefix))
     return rows.select(
-        *DIGEST_KEYS,
+        *keys,
         F.col("recipient"),
         _subject(F.col("_items"), prefix).alias("subject"),
         _body(F.col("_items")).alias("body"),

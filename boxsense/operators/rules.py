@@ -29,10 +29,17 @@ from ..model import (
 from . import series
 from .attribution import attribute_sessions, attribute_visits
 from .runs import expand_runs, run_dates_frame
-from .sessions import duration_baseline, score_durations, session_input, session_rollup_by_run
+from .sessions import (
+    duration_baseline,
+    score_durations,
+    session_input,
+    session_rollup_by_run,
+    with_device_delays,
+)
 
 
 def _alerts(df: DataFrame, rule: str, details, evidence=None) -> DataFrame:
+    """Alert rows of the hits; a `run` column, the run within the day, is carried along."""
     return df.select(
         "household_id",
         F.col("as_of").alias("date"),
@@ -40,6 +47,7 @@ def _alerts(df: DataFrame, rule: str, details, evidence=None) -> DataFrame:
         F.lit(rule).alias("rule_triggered"),
         details.alias("details"),
         (evidence if evidence is not None else F.lit(None).cast("timestamp")).alias("evidence_ts"),
+        *(["run"] if "run" in df.columns else []),
     )
 
 
@@ -49,7 +57,8 @@ class RuleInputs:
 
     With `keep`, the attributed visits and sessions are persisted on first use,
     so the rules of a suite read them once instead of re-deriving them from the
-    history per rule; `release()` frees them after the run has written.
+    history per rule; `release()` frees them after the run has written. With
+    `devices`, durations are net of each device's own cycle delay.
     """
 
     events: DataFrame
@@ -58,6 +67,7 @@ class RuleInputs:
     cfg: Settings
     known_col: str | None = None
     keep: bool = False
+    devices: DataFrame | None = None
     _made: dict = field(default_factory=dict, repr=False)
 
     def _hold(self, name: str, build) -> DataFrame:
@@ -85,7 +95,10 @@ class RuleInputs:
 
         def build():
             relevant = self._hold("session_events", lambda: session_input(self.events, self.dates, self.cfg))
-            return attribute_sessions(session_rollup_by_run(relevant, self.dates, self.cfg), self.profiles)
+            rolled = session_rollup_by_run(relevant, self.dates, self.cfg)
+            if self.devices is not None:
+                rolled = with_device_delays(rolled, self.devices, self.cfg)
+            return attribute_sessions(rolled, self.profiles)
 
         return self._hold("sessions", build)
 
@@ -122,8 +135,8 @@ def detect_weight_drop(inputs: RuleInputs, whole_days: bool = False) -> DataFram
     return weight_drop_from_visits(inputs.visits(), inputs.cfg, whole_days)
 
 
-def usage_spike_from_visits(visits: DataFrame, cfg: Settings) -> DataFrame:
-    counts = series.window_counts(visits, cfg)
+def usage_spike_from_counts(counts: DataFrame, cfg: Settings) -> DataFrame:
+    """Spike alerts of cats' visit counts per window."""
     hits = counts.filter(F.col("visit_count") > cfg.spike_visit_threshold)
     details = F.concat(
         F.lit(f"over {cfg.spike_window}, "),
@@ -135,6 +148,10 @@ def usage_spike_from_visits(visits: DataFrame, cfg: Settings) -> DataFrame:
     return _alerts(hits, RULE_SPIKE, details, F.col("window_start"))
 
 
+def usage_spike_from_visits(visits: DataFrame, cfg: Settings) -> DataFrame:
+    return usage_spike_from_counts(series.window_counts(visits, cfg), cfg)
+
+
 def detect_usage_spike(inputs: RuleInputs) -> DataFrame:
     """Cats with more than the threshold of visits in one tumbling window today.
 
@@ -175,7 +192,11 @@ def detect_absence(inputs: RuleInputs) -> DataFrame:
 
 
 def duration_anomaly_from_sessions(sessions: DataFrame, cfg: Settings) -> DataFrame:
-    scored = score_durations(sessions, duration_baseline(sessions))
+    return duration_alerts(score_durations(sessions, duration_baseline(sessions)), cfg)
+
+
+def duration_alerts(scored: DataFrame, cfg: Settings) -> DataFrame:
+    """Duration alerts of scored sessions."""
     hits = scored.filter(F.col("z_score") > cfg.duration_stddev_multiplier)
     details = F.concat(
         F.col("cat_name"),

@@ -8,6 +8,7 @@ more than its number of tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -118,14 +119,15 @@ def compare_periods(trimmed: DataFrame, cfg: Settings, whole_days: bool = False)
     )
 
 
-def window_counts(visits: DataFrame, cfg: Settings) -> DataFrame:
-    """Each cat's visits today per tumbling window aligned to 00:00 UTC."""
+def window_counts(visits: DataFrame, cfg: Settings, extra: Sequence[str] = ()) -> DataFrame:
+    """Each cat's visits today per tumbling window aligned to 00:00 UTC (and per `extra` column)."""
     return (
         visits.filter(today(F.col("ts")))
-        .groupBy(*CAT_KEYS, F.window("ts", cfg.spike_window).alias("w"))
+        .groupBy(*CAT_KEYS, *extra, F.window("ts", cfg.spike_window).alias("w"))
         .agg(F.count(F.lit(1)).alias("visit_count"))
         .select(
             *CAT_KEYS,
+            *extra,
             F.col("w.start").alias("window_start"),
             F.col("w.end").alias("window_end"),
             "visit_count",
@@ -194,7 +196,7 @@ def rolling_counts(visits: DataFrame, cfg: Settings) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    seconds = cfg.spike_window_hours * 3600
+    seconds = cfg.spike_window_seconds
     w = (
         Window.partitionBy(*CAT_KEYS)
         .orderBy(F.unix_micros(F.col("ts")))

@@ -11,43 +11,47 @@ device-hour of events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timecols import utc_date, utc_instant, whole_seconds
 from ..model import CAT_DETECTED, CLEAN_CYCLE_COMPLETE, PET_WEIGHT_RECORDED, RunDates, Settings
-from .runs import expand_runs
+from .runs import expand_runs, run_midnight
 
 DEVICE_KEYS = ["household_id", "device_id"]
 BUCKET_MICROS = 3_600_000_000
 SESSION_EVENT_TYPES = (CAT_DETECTED, CLEAN_CYCLE_COMPLETE, PET_WEIGHT_RECORDED)
 
 
-def session_ids(events: DataFrame, bucket_micros: int = BUCKET_MICROS) -> DataFrame:
+def session_ids(events: DataFrame, bucket_micros: int = BUCKET_MICROS, keys: Sequence[str] = DEVICE_KEYS) -> DataFrame:
     """Events with `session_id` (detections at or before the row's ts on its device)
-    and `session_start` (ts of the latest such detection, NULL for session 0)."""
+    and `session_start` (ts of the latest such detection, NULL for session 0).
+
+    `keys` names what is numbered apart: a device, or a device as a run saw it."""
     is_marker = F.col("event_type") == CAT_DETECTED
     tagged = events.withColumn(
         "_bucket", F.floor(F.unix_micros(F.col("ts")) / F.lit(bucket_micros)).cast("long")
     ).withColumn("_flag", is_marker.cast("long"))
 
-    per_bucket = tagged.groupBy(*DEVICE_KEYS, "_bucket").agg(
+    per_bucket = tagged.groupBy(*keys, "_bucket").agg(
         F.sum("_flag").alias("_n"), F.max(F.when(is_marker, F.col("ts"))).alias("_last")
     )
-    before = Window.partitionBy(*DEVICE_KEYS).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
-        *DEVICE_KEYS,
+        *keys,
         "_bucket",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
         F.max("_last").over(before).alias("_prev_start"),
     )
     within = (
-        Window.partitionBy(*DEVICE_KEYS, "_bucket")
+        Window.partitionBy(*keys, "_bucket")
         .orderBy("ts")
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
     numbered = (
-        tagged.join(offsets, DEVICE_KEYS + ["_bucket"], "inner")
+        tagged.join(offsets, [*keys, "_bucket"], "inner")
         .withColumn("session_id", F.col("_offset") + F.sum("_flag").over(within))
         .withColumn(
             "session_start",
@@ -87,11 +91,11 @@ def _finish(rolled: DataFrame, cfg: Settings, keys: list[str]) -> DataFrame:
     )
 
 
-def session_rollup(numbered: DataFrame, cfg: Settings) -> DataFrame:
+def session_rollup(numbered: DataFrame, cfg: Settings, keys: Sequence[str] = DEVICE_KEYS) -> DataFrame:
     """One row per numbered session: first detection, last completed cycle, first
     non-NULL weight by (ts, event_id), and duration net of the cycle delay.
     Sessions without a start or an end are dropped (so session 0 always is)."""
-    keys = DEVICE_KEYS + ["session_id"]
+    keys = [*keys, "session_id"]
     rolled = numbered.groupBy(*keys).agg(*_slice_aggs())
     return _finish(rolled, cfg, keys)
 
@@ -144,13 +148,26 @@ def session_history(events: DataFrame, cfg: Settings) -> DataFrame:
     return session_rollup(session_ids(relevant), cfg)
 
 
-def duration_baseline(sessions: DataFrame) -> DataFrame:
-    """Mean and sample deviation of duration per cat over sessions begun before D."""
-    from .runs import run_midnight
+def with_device_delays(sessions: DataFrame, devices: DataFrame, cfg: Settings) -> DataFrame:
+    """Sessions whose duration is net of their own device's cycle delay; devices
+    without one, or missing from `devices`, keep the delay of the settings."""
+    delays = devices.filter(F.col("cycle_delay_min").isNotNull()).select("device_id", "cycle_delay_min")
+    own = F.coalesce(F.col("cycle_delay_min") * 60, F.lit(cfg.cycle_delay_seconds))
+    net = F.col("session_duration") + F.lit(cfg.cycle_delay_seconds) - own
+    return sessions.join(delays, "device_id", "left").withColumn("session_duration", net.cast("long")).select(*sessions.columns)
+
+
+CAT_RUN_KEYS = ["household_id", "cat_name", "as_of"]
+
 
+def duration_baseline(sessions: DataFrame, keys: Sequence[str] = CAT_RUN_KEYS, today: Column | None = None) -> DataFrame:
+    """Mean and sample deviation of duration per cat over sessions begun before D.
+
+    `today` tells the sessions begun on D; by default its start is 00:00 UTC.
+    """
     return (
-        sessions.filter(F.col("start_time") < run_midnight(0))
-        .groupBy("household_id", "cat_name", "as_of")
+        sessions.filter(~(_begun_today() if today is None else today))
+        .groupBy(*keys)
         .agg(
             F.avg("session_duration").alias("mean_duration"),
             F.stddev_samp("session_duration").alias("stddev_duration"),
@@ -159,14 +176,17 @@ def duration_baseline(sessions: DataFrame) -> DataFrame:
     )
 
 
-def score_durations(sessions: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Today's sessions with the z-score of their duration against the cat's baseline."""
-    from .runs import run_midnight
+def _begun_today() -> Column:
+    return F.col("start_time") >= run_midnight(0)
 
-    todays = sessions.filter(F.col("start_time") >= run_midnight(0))
-    joined = todays.join(
-        baseline.select("household_id", "cat_name", "as_of", "mean_duration", "stddev_duration"),
-        ["household_id", "cat_name", "as_of"],
+
+def score_durations(
+    sessions: DataFrame, baseline: DataFrame, keys: Sequence[str] = CAT_RUN_KEYS, today: Column | None = None
+) -> DataFrame:
+    """Today's sessions with the z-score of their duration against the cat's baseline."""
+    joined = sessions.filter(_begun_today() if today is None else today).join(
+        baseline.select(*keys, "mean_duration", "stddev_duration"),
+        list(keys),
         "inner",
     )
     sd = F.col("stddev_duration")

@@ -22,10 +22,11 @@ from ..model import (
     RunDates,
     Settings,
 )
-from ..operators import attribution, estimates, history, parse, rules, series, sessions
+from ..operators import attribution, estimates, history, insight, parse, rules, series, sessions
 from ..operators import fleet as fleet_ops
 from ..operators import digest as digests
 from ..operators.runs import expand_runs
+from ..sources import store
 from ..sources.tables import Tables
 
 # Evaluation date of the packaged single-day reports, and the replay span
@@ -45,16 +46,27 @@ class Fleet:
     by household and timestamp) or "keyed" (a narrow aggregate of the keys, then
     a semi-join that only ships the rows a report reads). The first is faster
     when reports read most rows; the second when rows are wide and reports read
-    a slice, such as only weights.
+    a slice, such as only weights. With `stored`, the path of a persisted history,
+    that is read instead and no fetch is looked at.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, cfg: Settings = DEFAULT_SETTINGS, merge: str = "window"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables_dir: str,
+        cfg: Settings = DEFAULT_SETTINGS,
+        merge: str = "window",
+        stored: str | None = None,
+    ):
         self.spark = spark
         self.tables = Tables(spark, tables_dir)
         self.cfg = cfg
         self.merge = merge
+        self.stored = stored
 
     def history(self) -> DataFrame:
+        if self.stored is not None:
+            return store.read_history(self.spark, self.stored)
         if self.merge == "keyed":
             return history.history_merge_keyed(self.tables.activity_log, self.tables.fetches)
         return history.history_merge_all(self.tables.activity_log, self.tables.fetches)
@@ -371,6 +383,28 @@ def hourly_replay(spark: SparkSession, tables_dir: str, dates: RunDates | None =
     return rules.hourly_alerts(Fleet(spark, tables_dir).inputs(dates or replay_span()))
 
 
+def alert_threshold_sweep(spark: SparkSession, tables_dir: str, dates: RunDates | None = None) -> DataFrame:
+    """Alerts, households and cats each rule would report over the replay span for several thresholds."""
+    return insight.threshold_sweep(Fleet(spark, tables_dir).inputs(dates or replay_span()))
+
+
+def absence_alert_causes(spark: SparkSession, tables_dir: str, dates: RunDates | None = None) -> DataFrame:
+    """Every absence alert of the replay span with its most likely cause."""
+    return insight.absence_causes(Fleet(spark, tables_dir).inputs(dates or replay_span()))
+
+
+def drawer_full_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """The date each box's waste drawer fills, as known at the end of `as_of`."""
+    fleet = Fleet(spark, tables_dir)
+    resets = fleet.tables.drawer_resets.filter(F.col("reset_at") < F.lit(utc_instant(as_of, 1)))
+    return insight.drawer_forecast(fleet.events_until(as_of), resets)
+
+
+def weight_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each cat's weight began to shift, over the whole history."""
+    return insight.weight_change_points(_all_visits(Fleet(spark, tables_dir)))
+
+
 def alert_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct alerts of the daily and hourly replays with their multiplicity."""
     both = alert_replay(spark, tables_dir).unionByName(hourly_replay(spark, tables_dir))

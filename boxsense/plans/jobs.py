@@ -12,14 +12,24 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import os
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..model import ACTIVITY_COLUMNS, ALERT_COLUMNS, DAILY_RULE_ORDER, EVENT_COLUMNS, HOURLY_RULE_ORDER, RunDates
-from ..operators import digest, history, parse, rules
+from ..model import (
+    ACTIVITY_COLUMNS,
+    ALERT_COLUMNS,
+    DAILY_RULE_ORDER,
+    EVENT_COLUMNS,
+    HOURLY_RULE_ORDER,
+    RunDates,
+    Settings,
+)
+from ..functions.timecols import midnight_lit
+from ..operators import digest, history, hourly, localdays, parse, rules
 from ..sources import store
 from ..sources.tables import Tables
 from ..sources.workspace import fresh_run_dir
@@ -154,6 +164,124 @@ def alert_backfill(
     ).select(*ALERT_COLUMNS)
 
 
+def hour_suite(hour: int) -> str:
+    """The suite name under which the run `hour` hours into a day keeps its alerts and digests."""
+    return f"hourly-{hour:02d}"
+
+
+def hourly_new_alert_run(
+    spark: SparkSession,
+    events: DataFrame,
+    profiles: DataFrame,
+    households: DataFrame,
+    day: dt.date,
+    hours: Sequence[int],
+    cfg: Settings,
+    out_dir: str,
+) -> DataFrame:
+    """The hourly runs of `day` at these hours after its start, 1 to 24, one after another.
+
+    Each run sends a household only the alerts that no earlier run found. The alert
+    table remembers them: its rows of the day's earlier hours are left out, so a
+    scheduler may start one run at a time or replay many at once. A rerun replaces
+    its own hours only. `events` carry `logged_at`. Returns the hours' digests with
+    `run_at`.
+    """
+    hours = sorted(hours)
+    suites = [hour_suite(h) for h in hours]
+    alerts_path, outbox_path = os.path.join(out_dir, "alerts"), os.path.join(out_dir, "outbox")
+    earlier = (
+        store.read_alerts(spark, alerts_path)
+        .filter((F.col("date") == F.lit(day)) & F.col("suite").startswith("hourly-") & (F.col("suite") < suites[0]))
+        .select(*hourly.ALERT_IDENTITY)
+    )
+    found = hourly.new_alerts(events, profiles, day, hours, cfg).join(earlier, hourly.ALERT_IDENTITY, "left_anti")
+    named = found.withColumn("suite", F.format_string("hourly-%02d", "run")).select(*ALERT_COLUMNS, "suite")
+    new = named.persist(StorageLevel.MEMORY_AND_DISK)
+    digests = digest.digest_outbox(new, households, cfg.digest_prefix, HOURLY_RULE_ORDER, ["household_id", "date", "suite"])
+    store.write_outbox(digests, outbox_path, day, day, *suites)
+    store.write_alerts(new, alerts_path, day, day, *suites)
+    new.unpersist()
+    run_at = F.timestamp_seconds(
+        F.unix_seconds(midnight_lit(day)) + 3600 * F.substring("suite", len("hourly-") + 1, 2).cast("int")
+    )
+    out = store.read_outbox(spark, outbox_path)
+    return out.filter((F.col("date") == F.lit(day)) & F.col("suite").isin(*suites)).select(
+        "household_id", "date", run_at.alias("run_at"), "recipient", "subject", "body"
+    )
+
+
+def stored_inputs(
+    spark: SparkSession,
+    history_path: str,
+    status_labels: DataFrame,
+    profiles: DataFrame,
+    dates: RunDates,
+    cfg: Settings = catalog.DEFAULT_SETTINGS,
+) -> rules.RuleInputs:
+    """Rule inputs read from the persisted history alone, without any fetch."""
+    return rules.RuleInputs(parse.parse_events(store.read_history(spark, history_path), status_labels), profiles, dates, cfg)
+
+
+def both_suites(inputs: rules.RuleInputs) -> DataFrame:
+    """Alerts of the daily and the hourly suite with their suite, duplicates kept."""
+    daily = rules.daily_alerts(inputs).withColumn("suite", F.lit("daily"))
+    return daily.unionByName(rules.hourly_alerts(inputs).withColumn("suite", F.lit("hourly")))
+
+
+def stored_history_alert_run(
+    spark: SparkSession,
+    activity: DataFrame,
+    fetches: DataFrame,
+    status_labels: DataFrame,
+    profiles: DataFrame,
+    day: dt.date,
+    out_dir: str,
+    cfg: Settings = catalog.DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Alert from the stored history, refresh it with every fetch it lacks, alert again.
+
+    The history lies in OUT/history; without one there, it is first built from the
+    fetches made up to the end of `day`. Returns the alerts of both runs with
+    `run`, 'stored' or 'refreshed'; both are kept under OUT/alerts-stored and
+    OUT/alerts-refreshed.
+    """
+    path = os.path.join(out_dir, "history")
+    if not store.exists(spark, path):
+        made = fetches.filter(F.col("requested_at") < midnight_lit(day, 1)).select("fetch_id")
+        history_refresh(spark, activity.join(made, "fetch_id", "left_semi"), fetches, path)
+    runs = []
+    for run in ("stored", "refreshed"):
+        if run == "refreshed":
+            history_refresh(spark, activity, fetches, path)
+        inputs = stored_inputs(spark, path, status_labels, profiles, RunDates.single(day), cfg)
+        kept = dataclasses.replace(inputs, keep=True)
+        alerts_path = os.path.join(out_dir, f"alerts-{run}")
+        store.write_alerts(both_suites(kept), alerts_path, day, day, "daily", "hourly")
+        kept.release()
+        runs.append(store.read_alerts(spark, alerts_path).filter(F.col("date") == F.lit(day)).withColumn("run", F.lit(run)))
+    return runs[0].unionByName(runs[1]).select("run", "suite", *ALERT_COLUMNS)
+
+
+def local_digest_run(
+    spark: SparkSession,
+    events: DataFrame,
+    profiles: DataFrame,
+    households: DataFrame,
+    day: dt.date,
+    cfg: Settings,
+    out_dir: str,
+) -> DataFrame:
+    """Daily and hourly digests of `day` as each household's own calendar has it,
+    written to OUT/outbox by date and suite; returned with their suite."""
+    path = os.path.join(out_dir, "outbox")
+    daily, of_hours = localdays.local_alerts(spark, events, profiles, households, day, cfg)
+    for suite, alerts, order in (("daily", daily, DAILY_RULE_ORDER), ("hourly", of_hours, HOURLY_RULE_ORDER)):
+        store.write_outbox(digest.digest_outbox(alerts, households, cfg.digest_prefix, order), path, day, day, suite)
+    out = store.read_outbox(spark, path).filter((F.col("date") == F.lit(day)) & F.col("suite").isin("daily", "hourly"))
+    return out.select("household_id", "date", "suite", "recipient", "subject", "body")
+
+
 # --- reports over a table folder ------------------------------------------------
 
 
@@ -232,3 +360,36 @@ def alert_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read_alerts(spark, path).select(
         "household_id", "date", "suite", "cat_name", "rule_triggered", "details", "evidence_ts"
     )
+
+
+def hourly_new_alert_digests(spark: SparkSession, tables_dir: str, as_of: dt.date = catalog.REPORT_DATE) -> DataFrame:
+    """The digests that 24 hourly runs of `as_of` send, each with new alerts only."""
+    fleet = catalog.Fleet(spark, tables_dir)
+    t, out = fleet.tables, fresh_run_dir(spark, "hourly-new")
+    events = fleet.events(keep=("logged_at",))
+    return hourly_new_alert_run(spark, events, t.cat_profiles, t.households, as_of, range(1, 25), fleet.cfg, out)
+
+
+def stored_history_alert_report(spark: SparkSession, tables_dir: str, as_of: dt.date = catalog.REPORT_DATE) -> DataFrame:
+    """Alerts of `as_of` from the history stored by its end, and again after a refresh."""
+    t, out = Tables(spark, tables_dir), fresh_run_dir(spark, "stored-history")
+    return stored_history_alert_run(spark, t.activity_log, t.fetches, t.status_labels, t.cat_profiles, as_of, out)
+
+
+def household_local_digests(spark: SparkSession, tables_dir: str, as_of: dt.date = catalog.REPORT_DATE) -> DataFrame:
+    """Both suites' digests for `as_of` in every household's own time zone."""
+    fleet = catalog.Fleet(spark, tables_dir)
+    t, out = fleet.tables, fresh_run_dir(spark, "local-digests")
+    return local_digest_run(spark, fleet.events(), t.cat_profiles, t.households, as_of, fleet.cfg, out)
+
+
+SENSITIVE_SETTINGS = os.path.join(os.path.dirname(__file__), "sensitive_settings.json")
+
+
+def own_settings_alerts(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = catalog.REPORT_DATE, settings_file: str = SENSITIVE_SETTINGS
+) -> DataFrame:
+    """Both suites under the settings of a file and each device's own cycle delay."""
+    fleet = catalog.Fleet(spark, tables_dir, Settings.from_file(settings_file))
+    inputs = dataclasses.replace(fleet.inputs(RunDates.single(as_of)), devices=fleet.tables.devices)
+    return both_suites(inputs).select("suite", *ALERT_COLUMNS)

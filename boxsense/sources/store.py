@@ -24,7 +24,7 @@ from ..operators.history import DEFAULT_MERGE_KEYS, new_rows
 HISTORY_SCHEMA = T.StructType(ACTIVITY_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
@@ -60,7 +60,7 @@ def append_history(
     Rows are grouped by key before writing, so each key's rows sit in one file;
     rerunning after a complete or a partial commit adds only the missing groups.
     """
-    if not _exists(spark, path):
+    if not exists(spark, path):
         write_history(fetched, path, keys)
         return
     dated = with_event_date(fetched)
@@ -87,37 +87,41 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str])
     )
 
 
-def _files_by_date(spark: SparkSession, path: str, first: dt.date, last: dt.date, suite: str) -> set[tuple[dt.date, str]]:
-    """The stored files of a run's dates that hold rows; files, not rows, reach the driver."""
+def _files_of_runs(
+    spark: SparkSession, path: str, first: dt.date, last: dt.date, suites: Sequence[str]
+) -> set[tuple[dt.date, str, str]]:
+    """The stored files of the runs that hold rows; files, not rows, reach the driver."""
     try:
         stored = spark.read.schema("date date, suite string").parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return set()
-    of_run = stored.filter((F.col("suite") == suite) & F.col("date").between(F.lit(first), F.lit(last)))
-    return {tuple(r) for r in of_run.select("date", "_metadata.file_path").distinct().collect()}
+    of_run = stored.filter(F.col("suite").isin(*suites) & F.col("date").between(F.lit(first), F.lit(last)))
+    return {tuple(r) for r in of_run.select("date", "suite", "_metadata.file_path").distinct().collect()}
 
 
-def _replace_run(rows: DataFrame, path: str, first: dt.date, last: dt.date, suite: str) -> None:
-    """Replace a suite's rows of all dates of a run; dates without new rows are left empty."""
+def _replace_runs(rows: DataFrame, path: str, first: dt.date, last: dt.date, suites: Sequence[str]) -> None:
+    """Replace the rows of some suites on all dates of a run; dates without new rows are left empty.
+
+    `rows` holds the suite of each row, unless there is only one.
+    """
     spark = rows.sparkSession
-    before = _files_by_date(spark, path, first, last, suite)
-    rows = rows.withColumn("suite", F.lit(suite))
+    before = _files_of_runs(spark, path, first, last, suites)
+    if "suite" not in rows.columns:
+        rows = rows.withColumn("suite", F.lit(suites[0]))
     replace_partitions(rows.hint("rebalance", "date", "suite"), path, ["date", "suite"])
     if before:
         # Files that outlived the write belong to dates that have no rows any more.
-        stale = {date for date, _ in before & _files_by_date(spark, path, first, last, suite)}
+        stale = {(date, suite) for date, suite, _ in before & _files_of_runs(spark, path, first, last, suites)}
         nothing = spark.createDataFrame([], T.StructType([f for f in rows.schema.fields if f.name not in ("date", "suite")]))
-        for date in sorted(stale):
+        for date, suite in sorted(stale):
             nothing.write.mode("overwrite").parquet(f"{path}/date={date}/suite={suite}")
 
 
-def write_alerts(
-    alerts: DataFrame, path: str, first: dt.date, last: dt.date, suite: str
-) -> None:
+def write_alerts(alerts: DataFrame, path: str, first: dt.date, last: dt.date, *suites: str) -> None:
     """Upsert a run's alerts: each (date, suite) of the run is replaced as a whole."""
-    _replace_run(alerts, path, first, last, suite)
+    _replace_runs(alerts, path, first, last, suites)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -151,11 +155,9 @@ OUTBOX_SCHEMA = T.StructType(
 )
 
 
-def write_outbox(
-    digests: DataFrame, path: str, first: dt.date, last: dt.date, suite: str
-) -> None:
+def write_outbox(digests: DataFrame, path: str, first: dt.date, last: dt.date, *suites: str) -> None:
     """Upsert digests: each (date, suite) of the run is replaced as a whole."""
-    _replace_run(digests.select(*[f.name for f in OUTBOX_SCHEMA.fields if f.name != "suite"]), path, first, last, suite)
+    _replace_runs(digests.select(*[f.name for f in OUTBOX_SCHEMA.fields if f.name in digests.columns]), path, first, last, suites)
 
 
 def read_outbox(spark: SparkSession, path: str) -> DataFrame:
