@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numbers import hundredths_text
@@ -176,12 +176,15 @@ def detect_usage_trend(inputs: RuleInputs) -> DataFrame:
     return usage_trend_from_visits(inputs.visits(), inputs.cfg)
 
 
+def absence_details() -> Column:
+    return F.concat(F.col("cat_name"), F.lit(" was not seen using the litter box today"))
+
+
 def absence_from_visits(visits: DataFrame, profiles: DataFrame, dates: RunDates) -> DataFrame:
     cats = run_dates_frame(profiles.select("household_id", "cat_name").distinct(), dates)
     seen = series.seen_today(visits)
     missing = cats.join(seen, ["household_id", "cat_name", "as_of"], "left_anti")
-    details = F.concat(F.col("cat_name"), F.lit(" was not seen using the litter box today"))
-    return _alerts(missing, RULE_ABSENCE, details)
+    return _alerts(missing, RULE_ABSENCE, absence_details())
 
 
 def detect_absence(inputs: RuleInputs) -> DataFrame:

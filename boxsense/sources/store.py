@@ -124,7 +124,7 @@ def write_alerts(alerts: DataFrame, path: str, first: dt.date, last: dt.date, *s
     _replace_runs(alerts, path, first, last, suites)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """A table by its declared schema; an empty one when nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
