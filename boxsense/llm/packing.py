@@ -76,8 +76,9 @@ class ChunkTokenizer:
 
     def _learn_latin(self, chunks: list[str]) -> None:
         """Latin letters need no normal form but lower case, and their new words merge side by side."""
-        plain = [c for c in chunks if c.isalpha()]
-        mixed = [c for c in chunks if not c.isalpha()]
+        # Some capitals get an accent of its own in lower case, which is no letter.
+        plain = [c for c in chunks if c.lower().isalpha()]
+        mixed = [c for c in chunks if not c.lower().isalpha()]
         split = [LATIN_SPLIT.findall(c.lower()) for c in mixed]
         lower = [c.lower() for c in plain]
         words = list(set(lower).union(*split))

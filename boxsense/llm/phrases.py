@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxsense.llm.text import whole_text
+from boxsense.operators.joins import salted_join
 
 LONGEST = 5
 LEAST = 100
@@ -162,7 +162,8 @@ def collocations(counts: DataFrame, top: int = TOP) -> DataFrame:
     # Two streams of the same counts: one meets the beginnings, one the ends of phrases.
     firsts = phrases.select("lang", F.col("phrase").alias("first"), F.col("n").alias("l"))
     rests = phrases.select("lang", F.col("phrase").alias("rest"), F.col("n").alias("r"))
-    both = cuts.join(firsts.hint("merge"), ["lang", "first"]).join(rests.hint("merge"), ["lang", "rest"]).join(totals, "lang")
+    both = cuts.join(firsts.hint("merge"), ["lang", "first"]).join(rests.hint("merge"), ["lang", "rest"])
+    both = salted_join(both, totals, ["lang"], salts=SLICES, salt_source=["phrase"])
     longer = cuts.where("cut = words - 1").select("lang", F.col("first").alias("phrase"), "a").union(cuts.where("cut = 1").select("lang", "rest", "a"))
     longer = longer.groupBy("lang", "phrase").agg(F.max("a").alias("a"))
     weakest = F.min(F.struct(score(F.col("a"), F.col("l"), F.col("r"), F.col("total")).alias("score"), "cut", "l", "r")).alias("weakest")

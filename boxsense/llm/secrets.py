@@ -13,6 +13,8 @@ Null and empty texts have no spans. Positions are code points, the end exclusive
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,24 +44,52 @@ ENCODINGS = {
 FALSE_DISMISSALS = 0.01
 
 SPAN = "array<struct<start:long,rank:int,end:long,found:string>>"
+GAPS = "array<struct<start:long,end:long>>"
+BLOCK = 64
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What ``use`` makes of a value, which is worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _walk(items: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """Goes through an array from position 0 on: a step turns position and item into the next position and an array of results.
+
+    Returns the last position (``at``) and all results (``out``). Results are gathered in
+    blocks, since an array that grows by one item is copied each time.
+    """
+    none = F.array().cast(kind)
+    state = lambda at, out: F.struct(at.alias("at"), out.alias("out"))
+
+    def one(so_far: Column, item: Column) -> Column:
+        at, out = step(so_far["at"], item)
+        return state(at, F.concat(so_far["out"], out))
+
+    def several(so_far: Column, block: Column) -> Column:
+        return _bound(F.aggregate(block, state(so_far["at"], none), one), lambda new: state(new["at"], F.concat(so_far["out"], new["out"])))
+
+    def blocks(array: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(array), F.lit(1)), F.lit(BLOCK))
+        return F.transform(starts, lambda start: F.slice(array, start, F.lit(BLOCK)))
+
+    return F.aggregate(_bound(items, blocks), state(F.lit(0).cast("long"), none), several)
 
 
 def pattern_spans(text: Column, kind: str, pattern: str) -> Column:
     """All matches of a pattern from left to right, with their positions."""
     gaps = F.transform(F.split(text, pattern), lambda g: F.char_length(g).cast("long"))
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    none = F.array().cast(SPAN)
 
-    def place(state: Column, i: Column) -> Column:
-        match = F.get(found, i)
-        start = state["at"] + F.get(gaps, i)
-        end = start + F.char_length(match)
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), match.alias("found"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def place(at: Column, part: Column) -> tuple[Column, Column]:
+        start = at + part["gap"]
+        end = start + F.char_length(part["match"])
+        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), part["match"].alias("found"))
+        return end, F.array(span)
 
-    first = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"))
-    walked = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), first, place, lambda s: s["spans"])
-    return F.when(text.rlike(pattern), walked).otherwise(none)
+    # Both results are walked at once, so that each pattern runs once; the last gap has no match behind it.
+    parts = F.filter(F.arrays_zip(gaps.alias("gap"), found.alias("match")), lambda part: part["match"].isNotNull())
+    return F.when(text.rlike(pattern), _walk(parts, place, SPAN)["out"]).otherwise(F.array().cast(SPAN))
 
 
 def fixed_spans(text: Column) -> Column:
@@ -135,7 +165,10 @@ def random_strings(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def find_secrets(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every row's id with ``fixed``, the spans of fixed kinds, and ``spans``, these and the random strings outside them."""
+    """Every row's id with ``fixed``, the spans of fixed kinds, and ``spans``, these and the random strings outside them.
+
+    Rows that share an id must have equal texts.
+    """
     rank = KINDS.index("random")
     more = random_strings(df, id_col, text_col).groupBy(id_col).agg(
         F.array_sort(F.collect_set(F.struct("start", F.lit(rank).alias("rank"), "end", "found"))).alias("more")
@@ -146,13 +179,13 @@ def find_secrets(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def mask(text: Column, spans: Column, by: str = "[secret]") -> Column:
-    """The text with every span replaced."""
-    state = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
+    """The text with every span replaced; spans that overlap an earlier one extend it."""
+    gap = lambda start, end: F.array(F.struct(start.alias("start"), end.alias("end")))
 
-    def step(s: Column, x: Column) -> Column:
-        between = F.substring(text, (s["at"] + 1).cast("int"), F.greatest(x["start"] - s["at"], F.lit(0)).cast("int"))
-        new = F.when(x["start"] >= s["at"], F.concat(s["out"], between, F.lit(by))).otherwise(s["out"])
-        return F.struct(F.greatest(s["at"], x["end"]).alias("at"), new.alias("out"))
+    def between(at: Column, span: Column) -> tuple[Column, Column]:
+        apart = F.when(span["start"] >= at, gap(at, span["start"])).otherwise(F.array().cast(GAPS))
+        return F.greatest(at, span["end"]), apart
 
-    rest = lambda s: F.concat(s["out"], F.substring(text, (s["at"] + 1).cast("int"), F.char_length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, state, step, rest)).otherwise(text)
+    kept = _bound(_walk(spans, between, GAPS), lambda end: F.concat(end["out"], gap(end["at"], F.char_length(text).cast("long"))))
+    parts = F.transform(kept, lambda g: F.substring(text, (g["start"] + 1).cast("int"), (g["end"] - g["start"]).cast("int")))
+    return F.when(F.size(spans) > 0, F.array_join(parts, by)).otherwise(text)
