@@ -24,9 +24,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_equal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with equal texts, keeps the one with the largest id."""
+    """Of documents with equal texts, keeps the one with the largest id, and that once if its row is repeated."""
     kept = exact.mark_copies(docs.select("doc_id", "text")).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    stay = docs.join(kept, "doc_id", "left_semi").withColumn("__same", F.xxhash64(exact.normalised(F.col("text"))))
+    return stay.dropDuplicates(["doc_id", "__same"]).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,9 +37,10 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces secrets in the texts; every document stays."""
-    found = secrets.find_secrets(docs).where(F.size("spans") > 0).select("doc_id", F.col("spans").alias("__spans"))
-    masked = docs.join(found, "doc_id", "left").withColumn("text", F.when(F.col("__spans").isNull(), F.col("text")).otherwise(secrets.mask(F.col("text"), F.col("__spans"))))
+    """Replaces secrets in the texts; every row stays, repeated ones too."""
+    rows = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    found = secrets.find_secrets(rows, "__row").where(F.size("spans") > 0).select("__row", F.col("spans").alias("__spans"))
+    masked = rows.join(found.dropDuplicates(["__row"]), "__row", "left").withColumn("text", F.when(F.col("__spans").isNull(), F.col("text")).otherwise(secrets.mask(F.col("text"), F.col("__spans"))))
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.when(F.col("__spans").isNull(), F.col("n_chars")).otherwise(F.char_length("text").cast("long")))
     return masked.select(docs.columns)
