@@ -9,11 +9,21 @@ one of a known number of cells. These cells, the rarest first, are the keys of t
 join. Sketches have as many cells as the largest set of their size band has shingles;
 a set near the top of its band also has keys of the next band.
 
-Every set that shares a key with others is compared with the first of them. A second
-sketch, of single parity bits, goes first: sets whose bits differ in more places than similar
-sets can are out. For the rest the shingles themselves decide. Where a key's sets still belong to several components
-after that, all pairs across components are compared, so no link is lost. Equal sets
-count as one throughout.
+Every set that shares a key with others is compared with the most typical of them, the
+key's centre. A second sketch, of single parity bits, goes first: sets whose bits differ in
+more places than similar sets can are out. For the rest the shingles themselves decide.
+
+Links between two sets of a key that aren't both linked with its centre come from three further
+searches, which together miss none:
+
+* sets far from the centre are paired with the others of the same key;
+* sets near the same centre are paired directly where they are few;
+* where they are many, only their differences from the centre are joined. The shingles in
+  which two sets differ are those that only one of both differences holds, so similar sets
+  of which one isn't linked with the centre have a known number of differences in common,
+  and hence one among the rarest of each.
+
+Equal sets count as one throughout.
 
 Null texts and texts without words have an empty set and no links. A text of fewer
 words is one shingle. Ids must be distinct. Intermediate tables go to a new folder
@@ -23,7 +33,7 @@ below the one that the caller names.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +49,10 @@ EVERY = 16
 COMMON = 4
 MOST_COMMON = 200_000
 MEMBERS_A_TASK = 2_000
+# Sets near the same centre are paired directly up to this number; beyond it their differences are joined.
+FEW = 32
+# A set is near a centre if it differs from it in at most so many sevenths of both sizes, by estimate.
+NEAR_SEVENTHS = 4
 # Rows of three longs that may go to every task, 24 MB at most; beyond it both sides are shuffled.
 MOST_SENT = 1_000_000
 
@@ -62,17 +76,21 @@ def shingles(text: bytes) -> np.ndarray:
     return np.unique(_scramble(mixed))
 
 
-def sketch_keys(hashes: np.ndarray, common: np.ndarray, levels: np.ndarray) -> np.ndarray:
+def commonness(hashes: np.ndarray, common: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The level of every shingle, 0 for those that aren't common."""
+    if not len(common):
+        return np.zeros(len(hashes), np.int64)
+    at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
+    return np.where(common[at] == hashes, levels[at], 0)
+
+
+def sketch_keys(hashes: np.ndarray, level: np.ndarray) -> np.ndarray:
     """Keys on which this set agrees with every set that is similar enough, made of its least common shingles."""
     n = len(hashes)
     if not n:
         return np.zeros(0, np.int64)
     band = n.bit_length()
     largest = n * 100 // SIMILAR
-    level = np.zeros(n, np.int64)
-    if len(common):
-        at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
-        level = np.where(common[at] == hashes, levels[at], 0)
     out = []
     for cells_log in (band, band + 1) if largest >= 1 << band else (band,):
         # Sets a and b differ in at most (a + b) (1 - s) / (1 + s) shingles.
@@ -134,7 +152,7 @@ def common_shingles(df: DataFrame, id_col: str, text_col: str) -> tuple[np.ndarr
 
 
 def _keyed(df: DataFrame, id_col: str, text_col: str, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """id, size of the set, a hash of the whole set, its parity bits and the keys."""
+    """id, size of the set, a hash of the whole set, how many of a thousand shingles aren't common, its parity bits and the keys."""
     shared = df.sparkSession.sparkContext.broadcast(common)
 
     def lists(rows: list[np.ndarray]) -> pa.ListArray:
@@ -144,18 +162,20 @@ def _keyed(df: DataFrame, id_col: str, text_col: str, common: tuple[np.ndarray,
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles((t.as_py() or "").encode()) for t in batch.column(1)]
+            levels = [commonness(s, *shared.value) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).cast(pa.int64()),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) >> 1 for s in sets], pa.int64()),
+                    pa.array([1000 * int(np.count_nonzero(x == 0)) // max(len(x), 1) for x in levels], pa.int64()),
                     lists([parity_bits(s) for s in sets]),
-                    lists([sketch_keys(s, *shared.value) for s in sets]),
+                    lists([sketch_keys(s, x) for s, x in zip(sets, levels)]),
                 ],
-                names=["id", "n", "whole", "bits", "keys"],
+                names=["id", "n", "whole", "rare", "bits", "keys"],
             )
 
-    return df.select(id_col, text_col).mapInArrow(read, "id long, n long, whole long, bits array<long>, keys array<long>")
+    return df.select(id_col, text_col).mapInArrow(read, "id long, n long, whole long, rare long, bits array<long>, keys array<long>")
 
 
 class _Tables:
@@ -193,21 +213,33 @@ def _near_in_size(a: str, b: str) -> Column:
     return 100 * F.least(a, b) >= SIMILAR * F.greatest(a, b)
 
 
-def _verified(pairs: DataFrame, rows: DataFrame, df: DataFrame, id_col: str, text_col: str, tables: _Tables) -> DataFrame:
-    """Those pairs (a, b) whose sets are similar enough.
+def _sketched(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The pairs (a, b) with both sizes, whether their parity bits allow a link, and whether they seem near each other."""
+    sketch = lambda c: rows.select(F.col("id").alias(c), F.col("n").alias(f"{c}_n"), F.col("bits").alias(f"{c}_bits"))
+    pairs = pairs.join(sketch("a"), "a").join(sketch("b"), "b").withColumn("apart", bits_apart(F.col("a_bits"), F.col("b_bits")))
+    both, cells = F.col("a_n") + F.col("b_n"), 64 * F.least(F.size("a_bits"), F.size("b_bits"))
+    # Shingles that meet in a cell cancel out; this is the number of them that leaves so many cells odd.
+    differ = -cells / 2 * F.log(F.greatest(1 - 2 * F.col("apart") / cells, F.lit(1e-9)))
+    sized = _near_in_size("a_n", "b_n")
+    may_link = sized & ((100 + SIMILAR) * F.col("apart") <= (100 - SIMILAR) * both)
+    return pairs.select("a", "b", "a_n", "b_n", may_link.alias("may_link"), (may_link | sized & (7 * differ <= NEAR_SEVENTHS * both)).alias("near"))
+
+
+def _side_by_side(pairs: DataFrame, df: DataFrame, id_col: str, text_col: str, tables: _Tables, judge: Callable, schema: str) -> DataFrame:
+    """What ``judge`` returns for the sets of each pair (a, b), after both ids; pairs with None are left out.
 
     The texts that are compared with the same one stream past it; a long row of them is split among tasks.
     """
-    sketch = lambda c: rows.select(F.col("id").alias(c), F.col("n").alias(f"{c}_n"), F.col("bits").alias(f"{c}_bits"))
-    pairs = pairs.join(sketch("a"), "a").join(sketch("b"), "b")
-    pairs = pairs.where((100 + SIMILAR) * bits_apart(F.col("a_bits"), F.col("b_bits")) <= (100 - SIMILAR) * (F.col("a_n") + F.col("b_n"))).select("a", "b")
-    share = F.floor(F.count("*").over(Window.partitionBy("a")) / MEMBERS_A_TASK) + 1
-    members = pairs.withColumn("part", F.pmod(F.xxhash64("b"), share))
+    counts = pairs.groupBy("a").agg((F.floor(F.count("*") / MEMBERS_A_TASK) + 1).alias("share"))
+    members = pairs.join(counts, "a").select("a", "b", F.pmod(F.xxhash64("b"), "share").alias("part"))
     needs = members.select("a", "part", F.col("b").alias(id_col)).unionByName(members.select("a", "part", F.col("a").alias(id_col)).distinct())
     needs = tables.keep(needs)
     if needs.count() <= MOST_SENT:
         needs = F.broadcast(needs)
     texts = df.join(needs, id_col).select("a", "part", F.col(id_col).alias("b"), F.col(text_col).alias("text"))
+    fields = f"a long, b long, {schema}"
+    arrow = {"long": pa.int64(), "boolean": pa.bool_(), "array<long>": pa.list_(pa.int64())}
+    kinds = pa.schema([(name, arrow[kind]) for name, kind in map(str.split, fields.split(", "))])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         center, own = None, np.zeros(0, np.uint64)
@@ -217,15 +249,48 @@ def _verified(pairs: DataFrame, rows: DataFrame, df: DataFrame, id_col: str, tex
                 a, b, other = a.as_py(), b.as_py(), shingles((text.as_py() or "").encode())
                 if a == b:
                     center, own = a, other
-                elif a == center:
-                    both = len(np.intersect1d(own, other, assume_unique=True))
-                    if 100 * both >= SIMILAR * (len(own) + len(other) - both):
-                        found.append((a, b))
-            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
+                elif a == center and (says := judge(own, other)) is not None:
+                    found.append((a, b, *says))
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds.types)], schema=kinds)
 
     # The text that others are compared with comes first.
     along = texts.repartition("a", "part").sortWithinPartitions("a", "part", F.col("a") != F.col("b"))
-    return tables.keep(along.mapInArrow(compare, "a long, b long"))
+    return tables.keep(along.mapInArrow(compare, fields))
+
+
+def _link(own: np.ndarray, other: np.ndarray) -> tuple[int] | None:
+    both = len(np.intersect1d(own, other, assume_unique=True))
+    return (both,) if 100 * both >= SIMILAR * (len(own) + len(other) - both) else None
+
+
+def _difference(own: np.ndarray, other: np.ndarray) -> tuple[int, int, int, bool, np.ndarray]:
+    """Size of the other set, of its difference from the centre, how much of it a similar set shares, whether both are linked, the difference.
+
+    With s = SIMILAR / 100, sets x and y link when |x ^ y| (1 + s) <= (|x| + |y|) (1 - s), and
+    |x ^ y| is the size of both differences less twice what they share. For a y without a link to the centre,
+    what they share has a lower bound that doesn't depend on y.
+    """
+    differ = np.setxor1d(own, other, assume_unique=True)
+    more, less = 100 + SIMILAR, 100 - SIMILAR
+    shared = -(-(more * len(differ) + less * (len(own) - len(other)) + 1) // (2 * more))
+    return len(other), len(differ), max(shared, 1), more * len(differ) <= less * (len(own) + len(other)), differ.view(np.int64)
+
+
+def _pairs_by_difference(differences: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets near one centre that may link, though not both are linked with the centre."""
+    single = differences.select("a", "b", F.explode("differ").alias("shingle"))
+    held = single.groupBy("a", "shingle").agg(F.count("*").alias("held")).where("held > 1")
+    common = single.join(held, ["a", "shingle"]).groupBy("a", "b").agg(F.sort_array(F.collect_list(F.struct("held", "shingle"))).alias("common"))
+    # Rarest first: what no other set of the centre has comes before all that is listed here.
+    placed = differences.drop("differ").join(common, ["a", "b"]).select("*", F.posexplode("common").alias("at", "one"))
+    left = F.size("common") - F.col("at")
+    placed = placed.select("a", "b", "n", "apart", "linked", "one.shingle", left.alias("left"), (left >= F.col("shared")).alias("early"))
+    x, y = placed.where("early").alias("x"), placed.where("not linked").alias("y")
+    same = (F.col("x.a") == F.col("y.a")) & (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.b") != F.col("y.b"))
+    once = F.col("x.linked") | F.col("y.early") & (F.col("x.b") < F.col("y.b"))
+    more, less = 100 + SIMILAR, 100 - SIMILAR
+    enough = 2 * more * F.least("x.left", "y.left") >= more * (F.col("x.apart") + F.col("y.apart")) - less * (F.col("x.n") + F.col("y.n"))
+    return x.join(y, same & once & enough).select(F.col("x.b").alias("a"), F.col("y.b").alias("b"))
 
 
 def group_near_duplicates(df: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -233,25 +298,35 @@ def group_near_duplicates(df: DataFrame, folder: str, id_col: str = "doc_id", te
     df, tables = df.select(id_col, text_col), _Tables(folder)
     rows = tables.keep(_keyed(df, id_col, text_col, common_shingles(df, id_col, text_col)))
     sets = rows.where("n > 0").groupBy("whole", "n").agg(F.min("id").alias("node"))
-    nodes = tables.keep(rows.select("id", "n", "whole").join(sets, ["whole", "n"], "left").select("id", "n", F.coalesce("node", "id").alias("node")))
+    nodes = tables.keep(rows.select("id", "n", "whole", "rare").join(sets, ["whole", "n"], "left").select("id", "n", "rare", F.coalesce("node", "id").alias("node")))
     keyed = rows.select("id", F.explode("keys").alias("key"))
     group = Window.partitionBy("key")
     shared = keyed.withColumns({"first": F.min("id").over(group), "last": F.max("id").over(group)}).where("first < last").select("key", "id")
     # Equal sets have equal keys; from here on their smallest id stands for them.
-    shared = shared.join(nodes, "id").select("key", F.col("node").alias("id"), "n").distinct()
-    first = F.min(F.struct("id", "n")).over(group)
-    shared = tables.keep(shared.withColumns({"first": first["id"], "first_n": first["n"]}))
-    pairs = shared.where("id > first").where(_near_in_size("n", "first_n")).select(F.col("first").alias("a"), F.col("id").alias("b"))
-    links = _verified(tables.keep(pairs.distinct()), rows, df, id_col, text_col, tables)
+    shared = shared.join(nodes, "id").select("key", F.col("node").alias("id"), "n", "rare").distinct()
+    shared = shared.withColumn("centre", F.min(F.struct("rare", "id")).over(group)["id"]).where("id != centre")
+    shared = tables.keep(shared.select("key", "centre", "id", "n"))
+    members = tables.keep(_sketched(shared.select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct(), rows))
+    links = _side_by_side(members.where("may_link"), df, id_col, text_col, tables, _link, "both long").select("a", "b")
     found = components(links, tables)
 
-    # Keys whose sets aren't all in one component yet: compare across components.
-    named = shared.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    open_keys = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    rest = tables.keep(named.join(open_keys, "key", "left_semi").where("id != first"))
-    left, right = (rest.select("key", F.col("id").alias(c), F.col("n").alias(f"{c}_n"), F.col("component").alias(f"{c}_in")) for c in "ab")
-    across = left.join(right, "key").where("a < b and a_in != b_in").where(_near_in_size("a_n", "b_n")).select("a", "b").distinct()
-    more = _verified(tables.keep(across), rows, df, id_col, text_col, tables)
+    far = members.where("not near").select(F.col("a").alias("centre"), F.col("b").alias("id"))
+    far = shared.join(far, ["centre", "id"]).select("key", F.col("id").alias("a"), F.col("n").alias("a_n"))
+    others = shared.select("key", F.col("id").alias("b"), F.col("n").alias("b_n"))
+    by_key = far.join(others, "key").where("a != b").where(_near_in_size("a_n", "b_n")).select("a", "b")
+
+    near = members.where("near").select("a", "b", "b_n").join(found.withColumnRenamed("id", "b"), "b", "left").withColumn("component", F.coalesce("component", "b"))
+    around = near.groupBy("a").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    near = tables.keep(near.join(around.select("a", "size"), "a"))
+    left, right = (near.where(F.col("size") <= FEW).select("a", F.col("b").alias(c), F.col("b_n").alias(f"{c}_n"), F.col("component").alias(f"{c}_in")) for c in "xy")
+    direct = left.join(right, "a").where("x < y and x_in != y_in").where(_near_in_size("x_n", "y_n")).select(F.col("x").alias("a"), F.col("y").alias("b"))
+
+    crowded = near.where(F.col("size") > FEW).select("a", "b")
+    differences = _side_by_side(crowded, df, id_col, text_col, tables, _difference, "n long, apart long, shared long, linked boolean, differ array<long>")
+
+    across = by_key.unionByName(direct).unionByName(_pairs_by_difference(differences)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    across = tables.keep(_sketched(across, rows).where("may_link"))
+    more = _side_by_side(across, df, id_col, text_col, tables, _link, "both long").select("a", "b")
     found = components(links.unionByName(more), tables) if not more.isEmpty() else found
     return nodes.join(found.withColumnRenamed("id", "node"), "node", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "node").alias("component_id")
