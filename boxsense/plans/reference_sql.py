@@ -452,7 +452,12 @@ SELECT household_id, device_id, gap_start, window_start AS gap_end,
 FROM (
     SELECT *, max(requested_at) OVER (PARTITION BY household_id, device_id
         ORDER BY window_start, requested_at, fetch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS gap_start
-    FROM fetches WHERE status = 'ok'
+    FROM (
+        SELECT * FROM fetches WHERE status = 'ok'
+        QUALIFY window_start < requested_at
+            OR window_start = min(window_start) OVER (PARTITION BY household_id, device_id)
+            OR requested_at = max(requested_at) OVER (PARTITION BY household_id, device_id)
+    )
 ) WHERE window_start > gap_start
 """
 
