@@ -2,9 +2,10 @@
 
 Every run of ``RUN`` words is looked at; it is an anchor when the smallest word
 hash among them stands first or last. Whether a run is chosen depends on its own
-words alone, so an edit elsewhere in the text never moves an anchor. A fingerprint
-keeps the ``SIZE`` anchors with the smallest hashes, each with the position of its
-first word, which bounds it for texts of any length.
+words alone, so an edit elsewhere in the text never adds or removes an anchor. A
+fingerprint holds every anchor in text order, each with the position of its first
+word: about two for five words, so a passage that two texts share shows however long
+they are.
 
 Words longer than ``PIECE`` characters count as several, so text without spaces
 has anchors too. A text with too few words for a run has one anchor, the whole
@@ -21,7 +22,6 @@ from boxsense.llm.text import WORD, whole_text
 
 RUN = 5
 PIECE = 12
-SIZE = 48
 POSITION_BITS = 24
 
 
@@ -31,7 +31,7 @@ def _hash(anchor: Column) -> Column:
 
 def with_anchors(df: DataFrame, text: str, to: str) -> DataFrame:
     """Adds the fingerprint of column ``text`` as an array of longs: hash in the high bits, word position in the low."""
-    words, found = f"__{to}_words", f"__{to}_found"
+    words = f"__{to}_words"
     df = df.withColumn(words, F.transform(F.regexp_extract_all(whole_text(F.col(text)), F.lit(WORD + f"{{1,{PIECE}}}"), F.lit(0)), lambda w: F.xxhash64(w)))
     h = F.col(words)
 
@@ -41,11 +41,10 @@ def with_anchors(df: DataFrame, text: str, to: str) -> DataFrame:
         packed = F.shiftleft(F.xxhash64(*run), POSITION_BITS).bitwiseOR(F.least(i, F.lit((1 << POSITION_BITS) - 1)).cast("long"))
         return F.when((i + RUN <= F.size(h)) & ((lowest == first) | (lowest == run[-1])), packed)
 
-    df = df.withColumn(found, F.sort_array(F.array_compact(F.transform(h, anchor))))
-    a = F.col(found)
-    distinct = F.filter(a, lambda x, i: (i == 0) | (_hash(x) != _hash(F.get(a, i - 1))))
+    anchors = F.array_compact(F.transform(h, anchor))
     whole = F.array(F.shiftleft(F.xxhash64(h), POSITION_BITS))
-    return df.withColumn(to, F.when(F.size(a) > 0, F.slice(distinct, 1, SIZE)).when(F.size(h) > 0, whole).otherwise(F.slice(a, 1, 0))).drop(words, found)
+    df = df.withColumn(to, anchors)
+    return df.withColumn(to, F.when((F.size(to) == 0) & (F.size(h) > 0), whole).otherwise(F.col(to))).drop(words)
 
 
 def fingerprint_text(anchors: Column) -> Column:
@@ -54,11 +53,10 @@ def fingerprint_text(anchors: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of anchors that two texts have in common, wherever they stand: 0 to 1, and 1 for equal fingerprints."""
+    """Share of distinct anchors that two texts have in common, wherever they stand: 0 to 1, and 1 for equal fingerprints."""
     left, right = F.transform(a, _hash), F.transform(b, _hash)
-    lowest = F.slice(F.array_sort(F.array_union(left, right)), 1, SIZE)
-    shared = F.array_intersect(lowest, F.array_intersect(left, right))
-    return F.when(a == b, 1.0).otherwise(F.coalesce(F.try_divide(F.size(shared), F.size(lowest)), F.lit(0.0)))
+    shared = F.size(F.array_intersect(left, right)) / F.size(F.array_union(left, right))
+    return F.when(a == b, 1.0).otherwise(shared)
 
 
 def in_place(a: Column, b: Column) -> Column:
