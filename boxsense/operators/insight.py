@@ -1,10 +1,11 @@
 """Reports that explain the rules and look ahead: threshold sweeps, causes of
-absence alerts, weight change points and drawer forecasts."""
+absence alerts, weight change points, drawer forecasts and suggested cat profiles."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -195,3 +196,64 @@ def weight_change_points(visits: DataFrame) -> DataFrame:
 
     changes = series_.select(*cat, F.inline(search("s.day", "s.weight")))
     return changes.withColumns({c: F.date_from_unix_date(c) for c in ("started_on", "found_on")})
+
+
+# --- cat profiles from weights alone -------------------------------------------------------
+
+GROUP_COST = 0.1
+SMALLEST_SHARE = 0.05
+SMALLEST_RANGE = 0.5
+
+
+def weight_groups(values: np.ndarray, counts: np.ndarray) -> list[tuple[int, int]]:
+    """The best cut of sorted distinct values into groups of neighbours, as index ranges.
+
+    Best is the smallest mean squared distance to the group's mean plus GROUP_COST a
+    group. The best cut of every beginning is kept; a group's start is given up once
+    a cut at the present value does at least as well, since it then always will.
+    """
+    centred = values - np.average(values, weights=counts)
+    n, total, squares = (np.append(0.0, np.cumsum(counts * centred**k)) for k in range(3))
+    best, start_of, starts = np.zeros(len(n)), np.zeros(len(n), int), np.array([0])
+    for end in range(1, len(n)):
+        spread = squares[end] - squares[starts] - (total[end] - total[starts]) ** 2 / (n[end] - n[starts])
+        cost = best[starts] + spread / n[-1]
+        first = cost.argmin()
+        best[end], start_of[end] = cost[first] + GROUP_COST, starts[first]
+        starts = np.append(starts[cost <= best[end]], end)
+    cuts = [len(values)]
+    while cuts[-1]:
+        cuts.append(int(start_of[cuts[-1]]))
+    return list(zip(cuts[:0:-1], cuts[-2::-1]))
+
+
+def profile_suggestions(events: DataFrame, profiles: DataFrame) -> DataFrame:
+    """How many cats use each household's boxes, with a weight and a tolerance for each.
+
+    Groups with under a twentieth of the household's readings are misreadings. `known`
+    tells whether a configured band holds the suggested weight. Readings are counted per
+    household and value first: scales report hundredths of a pound, so even a shelter is
+    a few thousand values.
+    """
+    counted = weight_events(events).groupBy("household_id", "value").agg(F.count(F.lit(1)).alias("n"))
+    weights = counted.groupBy("household_id").agg(F.sort_array(F.collect_list(F.struct("value", "n"))).alias("w"))
+    found = pa.list_(pa.struct([("cat_no", pa.int32()), ("avg_weight", pa.float64()), ("weight_range", pa.float64()), ("readings", pa.int64())]))
+
+    @F.arrow_udf("array<struct<cat_no int, avg_weight double, weight_range double, readings long>>")
+    def suggest(values: pa.Array, counts: pa.Array) -> pa.Array:
+        rows = []
+        for v, c in zip(values.to_pylist(), counts.to_pylist()):
+            v, c, cats = np.array(v), np.array(c), []
+            for a, b in weight_groups(v, c):
+                readings = int(c[a:b].sum())
+                if readings >= SMALLEST_SHARE * c.sum():
+                    mean = float(np.average(v[a:b], weights=c[a:b]))
+                    deviation = (c[a:b] @ (v[a:b] - mean) ** 2 / max(readings - 1, 1)) ** 0.5
+                    cats.append({"cat_no": len(cats) + 1, "avg_weight": mean, "weight_range": max(2 * float(deviation), SMALLEST_RANGE), "readings": readings})
+            rows.append(cats)
+        return pa.array(rows, found)
+
+    suggested = weights.select("household_id", F.inline(suggest("w.value", "w.n")))
+    banded = dimension_join(suggested, household_bands(profiles), ["household_id"], "left")
+    known = F.exists("_bands", lambda b: F.col("avg_weight").between(b["lo"], b["hi"]))
+    return banded.select(*suggested.columns, F.coalesce(known, F.lit(False)).alias("known"))

@@ -405,6 +405,12 @@ def weight_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insight.weight_change_points(_all_visits(Fleet(spark, tables_dir)))
 
 
+def cat_profile_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cat profiles suggested by each household's weight readings over the whole history."""
+    fleet = Fleet(spark, tables_dir)
+    return insight.profile_suggestions(fleet.events(), fleet.tables.cat_profiles)
+
+
 def alert_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct alerts of the daily and hourly replays with their multiplicity."""
     both = alert_replay(spark, tables_dir).unionByName(hourly_replay(spark, tables_dir))

@@ -29,7 +29,7 @@ from ..model import (
     Settings,
 )
 from ..functions.timecols import midnight_lit
-from ..operators import digest, history, hourly, localdays, parse, rules
+from ..operators import attribution, digest, history, hourly, localdays, parse, rules, weekly
 from ..sources import store
 from ..sources.tables import Tables
 from ..sources.workspace import fresh_run_dir
@@ -282,6 +282,20 @@ def local_digest_run(
     return out.select("household_id", "date", "suite", "recipient", "subject", "body")
 
 
+def weekly_report_run(spark: SparkSession, events: DataFrame, profiles: DataFrame, week_end: dt.date, cfg: Settings, path: str) -> DataFrame:
+    """Run both suites for every date of the week that ends on `week_end`, store its report and return it.
+
+    Each week has its own partition of the table at `path`; a rerun replaces that alone.
+    """
+    dates = RunDates(week_end - dt.timedelta(weekly.WEEK_DAYS - 1), week_end)
+    inputs = rules.RuleInputs(events, profiles, dates, cfg, keep=True)
+    visits = attribution.attribute_visits(events, profiles)
+    report = weekly.weekly_cat_report(visits, both_suites(inputs), profiles, week_end)
+    report.drop("week_end").write.mode("overwrite").parquet(f"{path}/week_end={week_end}")
+    inputs.release()
+    return spark.read.schema(report.schema).parquet(path).filter(F.col("week_end") == F.lit(week_end)).select(*report.columns)
+
+
 # --- reports over a table folder ------------------------------------------------
 
 
@@ -383,6 +397,13 @@ def household_local_digests(spark: SparkSession, tables_dir: str, as_of: dt.date
     return local_digest_run(spark, fleet.events(), t.cat_profiles, t.households, as_of, fleet.cfg, out)
 
 
+def weekly_cat_report(spark: SparkSession, tables_dir: str, week_end: dt.date = catalog.REPORT_DATE) -> DataFrame:
+    """The report of every configured cat for the week that ends on `week_end`."""
+    fleet = catalog.Fleet(spark, tables_dir)
+    path = os.path.join(fresh_run_dir(spark, "weekly"), "cats")
+    return weekly_report_run(spark, fleet.events(), fleet.tables.cat_profiles, week_end, fleet.cfg, path)
+
+
 SENSITIVE_SETTINGS = os.path.join(os.path.dirname(__file__), "sensitive_settings.json")
 
 
