@@ -102,6 +102,39 @@ def test_weight_band_fit_matches_brute_force(spark):
         assert out[pid]["readings"] == int(np.sum(assign == k))
 
 
+def test_weight_band_fit_takes_few_jobs_however_many_rounds_it_needs(spark, monkeypatch):
+    """A slow drift of centres through evenly spread readings, made up for this test."""
+    values = [(fx.HOUSEHOLD, 4 + i / 20) for i in range(200) for _ in range(1 + i % 3)]
+    readings = spark.createDataFrame(values, "household_id long, value double")
+    cats = [(i, fx.HOUSEHOLD, f"cat {i}", 4.0 + i / 10, 1.0, i, fx.at(1)) for i in range(6)]
+    unseen = [(9, fx.HOUSEHOLD + 1, "unseen", 7.5, 1.0, 0, fx.at(1))]
+    profiles = spark.createDataFrame(cats + unseen, PROFILE_SCHEMA)
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("weight-band-fit", "fit")
+    out = {r["profile_id"]: r for r in estimates.weight_band_fit(spark, readings, profiles).collect()}
+    jobs = len(tracker.getJobIdsForGroup("weight-band-fit"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs < 20
+    centres, assign = _kmeans_1d([v for _, v in values], [4.0 + i / 10 for i in range(6)], range(6))
+    for k in range(6):
+        own = [v for (_, v), a in zip(values, assign) if a == k]
+        assert out[k]["readings"] == len(own)
+        assert math.isclose(out[k]["fitted_weight"], centres[k], abs_tol=1e-6)
+        assert math.isclose(out[k]["spread"], np.std(own, ddof=1), rel_tol=1e-9)
+    assert (out[9]["fitted_weight"], out[9]["readings"], out[9]["spread"]) == (7.5, 0, None)
+    # Households too large for one step give the same.
+    monkeypatch.setattr(estimates, "MOST_DISTANCES", 10)
+    for r in estimates.weight_band_fit(spark, readings, profiles, max_rounds=4).collect():
+        few = fit_of_rounds(values, r["profile_id"], 4) if r["profile_id"] < 9 else (7.5, 0)
+        assert math.isclose(r["fitted_weight"], few[0], abs_tol=1e-6) and r["readings"] == few[1]
+
+
+def fit_of_rounds(values, k, rounds):
+    """Centre and number of readings of one of the six cats above after a few rounds."""
+    centres, assign = _kmeans_1d([v for _, v in values], [4.0 + i / 10 for i in range(6)], range(6), rounds)
+    return centres[k], int(np.sum(assign == k))
+
+
 def test_visit_classifier_beats_chance_on_held_out_tags(spark, sf001):
     fleet = catalog.Fleet(spark, sf001)
     sessions = catalog._session_history(fleet)
