@@ -51,3 +51,8 @@ def test_time_bounds_reach_the_scan(spark, sf0001):
 def test_record_cap_limits_each_task_before_the_shuffle(spark, sf0001):
     df = catalog.history_cap(spark, sf0001)
     assert "WindowGroupLimit" in _plan(df)
+
+
+def test_both_suites_share_one_history(spark, sf0001):
+    files = catalog.alert_dedup(spark, sf0001).inputFiles()
+    assert not [f for f in files if "activity_log" in f]
