@@ -368,9 +368,9 @@ def alert_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     fleet = catalog.Fleet(spark, tables_dir)
     path = os.path.join(fresh_run_dir(spark, "alert-store"), "alerts")
     span = catalog.replay_span()
-    alert_backfill(spark, fleet.inputs(span), path, "daily")
-    alert_backfill(spark, fleet.inputs(span), path, "hourly")
-    alert_backfill(spark, fleet.inputs(RunDates(CORRECTION_FIRST, CORRECTION_LAST)), path, "daily")
+    inputs = fleet.stored_inputs(RunDates(min(span.first, CORRECTION_FIRST), max(span.last, CORRECTION_LAST)))
+    for dates, suite in ((span, "daily"), (span, "hourly"), (RunDates(CORRECTION_FIRST, CORRECTION_LAST), "daily")):
+        alert_backfill(spark, dataclasses.replace(inputs, dates=dates), path, suite)
     return store.read_alerts(spark, path).select(
         "household_id", "date", "suite", "cat_name", "rule_triggered", "details", "evidence_ts"
     )

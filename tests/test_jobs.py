@@ -132,3 +132,10 @@ def test_ingest_of_a_persisted_history_equals_ingest_from_fetches(spark, sf0001)
     )
     from_fetches = jobs.activity_export_ingest(spark, t.activity_log, t.fetches, t.status_labels, os.path.join(root, "b"))
     assert _bag(from_table) == _bag(from_fetches)
+
+
+def test_alert_store_derives_the_history_once(spark, sf0001, monkeypatch):
+    derived, events = [], catalog.Fleet.events
+    monkeypatch.setattr(catalog.Fleet, "events", lambda self, keep=(): derived.append(1) or events(self, keep))
+    jobs.alert_store_upsert(spark, sf0001)
+    assert len(derived) == 1
