@@ -116,7 +116,7 @@ class MixingModel:
         """Of each bit of these words' codes its node, its value and its two table places."""
         sizes = self.sizes[ids]
         ends = np.cumsum(sizes)
-        step = self.steps[np.arange(ends[-1]) + np.repeat(self.starts[ids] - ends + sizes, sizes)]
+        step = self.steps.take(np.arange(ends[-1]) + np.repeat(self.starts[ids] - ends + sizes, sizes))
         node, value = step >> 1, (step & 1).astype(np.int8)
         one = np.append(0, ids[:-1] + 1).astype(np.uint32)
         two = np.append(0, one[:-1]).astype(np.uint32)
@@ -138,26 +138,28 @@ class MixingModel:
         node, value, *places = self.bits(ids)
         # A place's two counts lie side by side and are read at once.
         pairs = self.tables.view(np.uint64)
-        seen = [pairs[p].view(np.uint32).reshape(-1, 2).T.astype(np.float32, order="C") for p in places]
+        seen = [pairs.take(p).view(np.uint32).reshape(-1, 2).T.astype(np.float32, order="C") for p in places]
         if own:
             for s, p in zip(seen, places):
                 for bit in (0, 1):
                     distinct, back = np.unique(p, return_inverse=True)
                     s[bit][:] -= np.bincount(back[value == bit], minlength=len(distinct))[back]
-        share = self.shares[node]
+        share = self.shares.take(node)
         inputs = np.empty((3, len(node)), np.float32)
-        inputs[0] = self.levels[node]
+        inputs[0] = self.levels.take(node)
         gate = np.zeros(len(node), np.int64)
         for k, (zeros, ones) in enumerate(seen, 1):
             inputs[k] = np.log((ones + share) / (zeros + 1 - share))
             total = zeros + ones
-            gate = gate * GATES + GATE_OF[np.minimum(total, 32).astype(np.int64)]
+            gate = gate * GATES + GATE_OF.take(np.minimum(total, 32).astype(np.int64))
         sign = (2 * value - 1).astype(np.float32)
         weights, cost = self.weights.copy(), 0.0
         for at in range(0, len(node), BLOCK_BITS):
             x, g, s = inputs[:, at : at + BLOCK_BITS], gate[at : at + BLOCK_BITS], sign[at : at + BLOCK_BITS]
-            wrong = np.exp(-s * (x * weights.astype(np.float32).T[:, g]).sum(0).clip(-20, 20))
+            wrong = np.exp(-s * (x * weights.astype(np.float32).T.take(g, 1)).sum(0).clip(-20, 20))
             cost += float(np.log1p(wrong).sum(dtype=np.float64))
+            if at + BLOCK_BITS >= len(node) and not keep:
+                break
             error = s * wrong / (1 + wrong)
             slope = np.stack([np.bincount(g, error * row, GATES * GATES) for row in x], 1)
             weights += RATE * slope / np.sqrt(np.bincount(g, minlength=GATES * GATES) + 1)[:, None]
