@@ -41,6 +41,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boxsense.llm.bpe import text_groups
+
 WORDS = 5
 SIMILAR = 75
 KEY_BITS = 48
@@ -139,9 +141,9 @@ def common_shingles(df: DataFrame, id_col: str, text_col: str) -> tuple[np.ndarr
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingles((t.as_py() or "").encode()) for t in batch.column(0)]
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["shingle"])
+            for texts in text_groups(batch.column(0)):
+                found = np.concatenate([shingles(t.encode()) for t in texts])
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["shingle"])
 
     rows = df.where(F.pmod(F.xxhash64(id_col), F.lit(EVERY)) == 0).select(text_col).mapInArrow(spread, "shingle long")
     held = rows.groupBy("shingle").count().where(F.col("count") >= COMMON).orderBy(F.desc("count"), "shingle").limit(MOST_COMMON)
@@ -161,19 +163,23 @@ def _keyed(df: DataFrame, id_col: str, text_col: str, common: tuple[np.ndarray,
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles((t.as_py() or "").encode()) for t in batch.column(1)]
-            levels = [commonness(s, *shared.value) for s in sets]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).cast(pa.int64()),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) >> 1 for s in sets], pa.int64()),
-                    pa.array([1000 * int(np.count_nonzero(x == 0)) // max(len(x), 1) for x in levels], pa.int64()),
-                    lists([parity_bits(s) for s in sets]),
-                    lists([sketch_keys(s, x) for s, x in zip(sets, levels)]),
-                ],
-                names=["id", "n", "whole", "rare", "bits", "keys"],
-            )
+            at = 0
+            # Sets take several times the room of their texts, so few are held at once.
+            for texts in text_groups(batch.column(1)):
+                sets = [shingles(t.encode()) for t in texts]
+                levels = [commonness(s, *shared.value) for s in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).slice(at, len(sets)).cast(pa.int64()),
+                        pa.array([len(s) for s in sets], pa.int64()),
+                        pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) >> 1 for s in sets], pa.int64()),
+                        pa.array([1000 * int(np.count_nonzero(x == 0)) // max(len(x), 1) for x in levels], pa.int64()),
+                        lists([parity_bits(s) for s in sets]),
+                        lists([sketch_keys(s, x) for s, x in zip(sets, levels)]),
+                    ],
+                    names=["id", "n", "whole", "rare", "bits", "keys"],
+                )
+                at += len(sets)
 
     return df.select(id_col, text_col).mapInArrow(read, "id long, n long, whole long, rare long, bits array<long>, keys array<long>")
 
