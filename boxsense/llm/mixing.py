@@ -4,7 +4,8 @@ The ``HEAD`` most frequent words have binary codes (Huffman's, by their counts).
 predicted three times: from its place in the code alone, from the word before and from
 the two words before, the latter two in tables addressed by hashes. The predictions are
 combined in the logistic domain; how much has been seen in each context picks the set of
-weights, and each text moves the weights as it is read, block by block. Other words are
+weights, and each text moves the weights as it is read, block by block. It starts from the weights
+that all training texts led to, each predicted from tables without its own counts. Other words are
 an escape code and their bytes, each predicted from the three before it. The sum over all
 bits is the model's probability of the text.
 
@@ -32,8 +33,8 @@ from pyspark.sql import functions as F
 HEAD = 200_000
 MOST_SLOTS_LOG = 21
 BLOCK_BITS = 4096
-TUNING_TEXTS = 200
 GATES = 4
+START = 0.35
 RATE = 0.02
 CHUNK = 1 << 16
 FLUSH = 400_000
@@ -101,7 +102,7 @@ class MixingModel:
     shares: np.ndarray
     tables: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint32))
     spelling: np.ndarray = field(default_factory=lambda: np.zeros(0, np.float32))
-    weights: np.ndarray = field(default_factory=lambda: np.full((GATES * GATES, 3), 0.35))
+    weights: np.ndarray = field(default_factory=lambda: np.full((GATES * GATES, 3), START))
 
     def __post_init__(self) -> None:
         self.levels = np.log(self.shares / (1 - self.shares))
@@ -116,7 +117,7 @@ class MixingModel:
         """Of each bit of these words' codes its node, its value and its two table places."""
         sizes = self.sizes[ids]
         ends = np.cumsum(sizes)
-        step = self.steps.take(np.arange(ends[-1]) + np.repeat(self.starts[ids] - ends + sizes, sizes))
+        step = self.steps.take(np.arange(ends[-1]) + np.repeat(self.starts[ids] - ends + sizes, sizes), mode="clip")
         node, value = step >> 1, (step & 1).astype(np.int8)
         one = np.append(0, ids[:-1] + 1).astype(np.uint32)
         two = np.append(0, one[:-1]).astype(np.uint32)
@@ -132,45 +133,56 @@ class MixingModel:
             places.append(x.astype(np.int64))
         return node, value, places[0], places[1] + (1 << self.slots_log)
 
-    def log10(self, words: list[bytes], ids: np.ndarray | None = None, own: bool = False, keep: bool = False) -> float:
-        """log10 of the model's probability of a text. own: the tables hold this text, which is then taken out; keep: later texts start from its weights."""
-        ids = self.places(words) if ids is None else ids
-        node, value, *places = self.bits(ids)
+    def blocks(self, tables: np.ndarray, node: np.ndarray, value: np.ndarray, places: tuple[np.ndarray, ...]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each block of bits the three predictions, the sets of weights and the bits' values, as 1 or -1."""
         # A place's two counts lie side by side and are read at once.
-        pairs = self.tables.view(np.uint64)
-        seen = [pairs.take(p).view(np.uint32).reshape(-1, 2).T.astype(np.float32, order="C") for p in places]
-        if own:
-            for s, p in zip(seen, places):
-                for bit in (0, 1):
-                    distinct, back = np.unique(p, return_inverse=True)
-                    s[bit][:] -= np.bincount(back[value == bit], minlength=len(distinct))[back]
-        share = self.shares.take(node)
-        inputs = np.empty((3, len(node)), np.float32)
-        inputs[0] = self.levels.take(node)
-        gate = np.zeros(len(node), np.int64)
-        for k, (zeros, ones) in enumerate(seen, 1):
-            inputs[k] = np.log((ones + share) / (zeros + 1 - share))
-            total = zeros + ones
-            gate = gate * GATES + GATE_OF.take(np.minimum(total, 32).astype(np.int64))
-        sign = (2 * value - 1).astype(np.float32)
-        weights, cost = self.weights.copy(), 0.0
+        pairs = tables.view(np.uint64)
         for at in range(0, len(node), BLOCK_BITS):
-            x, g, s = inputs[:, at : at + BLOCK_BITS], gate[at : at + BLOCK_BITS], sign[at : at + BLOCK_BITS]
-            wrong = np.exp(-s * (x * weights.astype(np.float32).T.take(g, 1)).sum(0).clip(-20, 20))
+            part = slice(at, at + BLOCK_BITS)
+            share = self.shares.take(node[part], mode="clip")
+            inputs = np.empty((3, len(share)), np.float32)
+            inputs[0] = self.levels.take(node[part], mode="clip")
+            gate = np.zeros(len(share), np.int64)
+            for k, place in enumerate(places, 1):
+                seen = pairs.take(place[part], mode="clip").view(np.uint32).astype(np.float32)
+                zeros, ones = seen[::2], seen[1::2]
+                inputs[k] = np.log((ones + share) / (zeros + 1 - share))
+                gate = gate * GATES + GATE_OF.take(np.minimum(zeros + ones, 32).astype(np.int64), mode="clip")
+            yield inputs, gate, (2 * value[part] - 1).astype(np.float32)
+
+    def log10(self, words: list[bytes], ids: np.ndarray | None = None) -> float:
+        """log10 of the model's probability of a text."""
+        ids = self.places(words) if ids is None else ids
+        node, value, *places = self.bits(ids)
+        weights, cost, left = self.weights.copy(), 0.0, len(node)
+        for inputs, gate, sign in self.blocks(self.tables, node, value, places):
+            wrong = odds_against(weights, inputs, gate, sign)
             cost += float(np.log1p(wrong).sum(dtype=np.float64))
-            if at + BLOCK_BITS >= len(node) and not keep:
-                break
-            error = s * wrong / (1 + wrong)
-            slope = np.stack([np.bincount(g, error * row, GATES * GATES) for row in x], 1)
-            weights += RATE * slope / np.sqrt(np.bincount(g, minlength=GATES * GATES) + 1)[:, None]
-        if keep:
-            self.weights = weights
+            left -= len(gate)
+            if left:
+                move(weights, inputs, gate, sign, wrong)
         spelled = [words[i] for i in np.flatnonzero(ids == self.coded)]
         if spelled:
             cost -= float(self.spelling[spelling_slots(spelled)].sum(dtype=np.float64))
         return -cost / math.log(10)
 
 
+def odds_against(weights: np.ndarray, inputs: np.ndarray, gate: np.ndarray, sign: np.ndarray) -> np.ndarray:
+    """The odds that the mixed predictions give against each bit's true value."""
+    rows = weights.T.astype(np.float32)
+    mixed = sum(x * row.take(gate, mode="clip") for x, row in zip(inputs, rows))
+    return np.exp(-sign * mixed.clip(-20, 20))
+
+
+def move(weights: np.ndarray, inputs: np.ndarray, gate: np.ndarray, sign: np.ndarray, wrong: np.ndarray) -> np.ndarray:
+    """Moves the weights towards those that would have predicted a block better; how many of its bits each set of weights had."""
+    error = sign * wrong / (1 + wrong)
+    used = np.bincount(gate, minlength=GATES * GATES)
+    slope = np.stack([np.bincount(gate, error * x, GATES * GATES) for x in inputs], 1)
+    weights += RATE * slope / np.sqrt(used + 1)[:, None]
+    return used
+
+
 def _summed(rows: DataFrame) -> np.ndarray:
     """The sum of count tables that tasks sent in parts (part, counts)."""
 
@@ -252,11 +264,38 @@ def train(texts: DataFrame, words: DataFrame) -> MixingModel:
     model.spelling = np.log(seen / seen.sum(1, keepdims=True)).astype(np.float32).ravel()
     model.tables = _summed(texts.select("text").mapInArrow(follow, schema)) if held else np.zeros(4 << model_log, np.uint32)
     shared.unpersist()
-    for row in texts.where(F.char_length("text") < 20_000).orderBy(F.xxhash64("text")).limit(TUNING_TEXTS).select("text").collect():
-        model.log10(words_of(row.text), own=True, keep=True)
+    if held:
+        model.weights = starting_weights(texts, model)
     return model
 
 
+def starting_weights(texts: DataFrame, model: MixingModel) -> np.ndarray:
+    """The weights that column ``text`` leads to, the mean of those that its tasks end with."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        # astype, unlike copy, gives an unpickled array the plain type that numpy updates ten times faster.
+        tables, weights, used, one = model.tables.astype(np.uint32), model.weights.copy(), np.zeros(GATES * GATES), np.uint32(1)
+        for batch in batches:
+            for text in batch.column(0):
+                node, value, *places = model.bits(model.places(words_of(text.as_py())))
+                own = [place * 2 + value for place in places]
+                for counted in own:
+                    np.subtract.at(tables, counted, one)
+                for inputs, gate, sign in model.blocks(tables, node, value, places):
+                    used += move(weights, inputs, gate, sign, odds_against(weights, inputs, gate, sign))
+                for counted in own:
+                    np.add.at(tables, counted, one)
+        yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()]), pa.array([used.tobytes()])], names=["weights", "used"])
+
+    rows = texts.select("text").mapInArrow(learn, "weights binary, used binary").collect()
+    shared.unpersist()
+    weights = np.stack([np.frombuffer(r.weights).reshape(-1, 3) for r in rows])
+    used = np.stack([np.frombuffer(r.used) for r in rows])[:, :, None]
+    return np.where(used.sum(0) > 0, (weights * used).sum(0) / np.maximum(used.sum(0), 1), START)
+
+
 def score_texts(df: DataFrame, model: MixingModel, words: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row's id with n_tokens, n_known, train_tokens, base_score, score and bits_per_byte."""
     spark = df.sparkSession
