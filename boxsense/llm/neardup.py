@@ -21,7 +21,7 @@ searches, which together miss none:
 * where they are many, only their differences from the centre are joined. The shingles in
   which two sets differ are those that only one of both differences holds, so similar sets
   of which one isn't linked with the centre have a known number of differences in common,
-  and hence one among the rarest of each.
+  and hence one among the rarest of each. Sets that links already bring together aren't paired.
 
 Equal sets count as one throughout.
 
@@ -283,16 +283,18 @@ def _difference(own: np.ndarray, other: np.ndarray) -> tuple[int, int, int, bool
 
 
 def _pairs_by_difference(differences: DataFrame) -> DataFrame:
-    """Pairs (a, b) of sets near one centre that may link, though not both are linked with the centre."""
-    single = differences.select("a", "b", F.explode("differ").alias("shingle"))
-    held = single.groupBy("a", "shingle").agg(F.count("*").alias("held")).where("held > 1")
+    """Pairs (a, b) of sets near one centre that may link and lie in different components so far."""
+    single = differences.select("a", "b", "component", F.explode("differ").alias("shingle"))
+    # What two sets of different components share is held in both components, so the rest needn't be looked at.
+    held = single.groupBy("a", "shingle").agg(F.count("*").alias("held"), F.min("component").alias("low"), F.max("component").alias("high"))
+    held = held.where("low < high").drop("low", "high")
     common = single.join(held, ["a", "shingle"]).groupBy("a", "b").agg(F.sort_array(F.collect_list(F.struct("held", "shingle"))).alias("common"))
-    # Rarest first: what no other set of the centre has comes before all that is listed here.
+    # Rarest first.
     placed = differences.drop("differ").join(common, ["a", "b"]).select("*", F.posexplode("common").alias("at", "one"))
     left = F.size("common") - F.col("at")
-    placed = placed.select("a", "b", "n", "apart", "linked", "one.shingle", left.alias("left"), (left >= F.col("shared")).alias("early"))
+    placed = placed.select("a", "b", "component", "n", "apart", "linked", "one.shingle", left.alias("left"), (left >= F.col("shared")).alias("early"))
     x, y = placed.where("early").alias("x"), placed.where("not linked").alias("y")
-    same = (F.col("x.a") == F.col("y.a")) & (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.b") != F.col("y.b"))
+    same = (F.col("x.a") == F.col("y.a")) & (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
     once = F.col("x.linked") | F.col("y.early") & (F.col("x.b") < F.col("y.b"))
     more, less = 100 + SIMILAR, 100 - SIMILAR
     enough = 2 * more * F.least("x.left", "y.left") >= more * (F.col("x.apart") + F.col("y.apart")) - less * (F.col("x.n") + F.col("y.n"))
@@ -327,8 +329,8 @@ def group_near_duplicates(df: DataFrame, folder: str, id_col: str = "doc_id", te
     left, right = (near.where(F.col("size") <= FEW).select("a", F.col("b").alias(c), F.col("b_n").alias(f"{c}_n"), F.col("component").alias(f"{c}_in")) for c in "xy")
     direct = left.join(right, "a").where("x < y and x_in != y_in").where(_near_in_size("x_n", "y_n")).select(F.col("x").alias("a"), F.col("y").alias("b"))
 
-    crowded = near.where(F.col("size") > FEW).select("a", "b")
-    differences = _side_by_side(crowded, df, id_col, text_col, tables, _difference, "n long, apart long, shared long, linked boolean, differ array<long>")
+    crowded = near.where(F.col("size") > FEW).select("a", "b", "component")
+    differences = _side_by_side(crowded.select("a", "b"), df, id_col, text_col, tables, _difference, "n long, apart long, shared long, linked boolean, differ array<long>").join(crowded, ["a", "b"])
 
     across = by_key.unionByName(direct).unionByName(_pairs_by_difference(differences)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     across = tables.keep(_sketched(across, rows).where("may_link"))
